@@ -47,3 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return os.path.join(shared_dir(spark), "lapselab", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
