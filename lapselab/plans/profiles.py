@@ -76,8 +76,17 @@ def store_reports(spark: SparkSession, parts: dict[str, DataFrame], location: st
     return spark.createDataFrame(out, "part string, rows bigint")
 
 
+def report_location(spark: SparkSession, base: str, target: str, version: str) -> str:
+    """Where the report of ``target`` and ``version`` is stored under ``base``."""
+    return os.path.join(base, target, version)
+
+
 def profile_report(spark: SparkSession, root: str) -> DataFrame:
-    """Stores the data report of each family under target and version; returns rows per part."""
+    """Stores the data report of each family under <reports>/<target>/<version>; returns rows per part.
+
+    The report location of each target is ``report_location(base, target, version)``,
+    with ``base`` the run's folder under the shared folder.
+    """
     from lapselab.ml import training as ml
 
     ctx = training_context(spark, root)
@@ -101,10 +110,10 @@ def profile_report(spark: SparkSession, root: str) -> DataFrame:
             "scoring_raw": profiling.profile_columns(due, NUM, STR),
             "scoring_preprocessed": profiling.profile_columns(pre, NUM + STR, []),
         }
-        location = os.path.join(base, t, ctx.cfg.model_version)
+        location = report_location(spark, base, t, ctx.cfg.model_version)
         stored = store_reports(spark, parts, location)
-        results.append(stored.withColumn("target", F.lit(t)).withColumn("location", F.lit(location)))
+        results.append(stored.withColumn("target", F.lit(t)))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out.select("target", "part", "rows", "location")
+    return out.select("target", "part", "rows")
