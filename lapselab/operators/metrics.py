@@ -6,20 +6,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Per-(partition, group) totals are broadcast when there are at most this many.
+MAX_BROADCAST_OFFSETS = 1_000_000
+
+
+def running_total(df: DataFrame, groups: list[str], order: list, value: F.Column, name: str) -> DataFrame:
+    """Adds ``name``: the running sum of ``value`` within each group in ``order``, inclusive.
+
+    A window over a whole group would hold the group in one task.  Instead the rows
+    are range-partitioned on (groups, order), so a large group spans several
+    partitions; each partition's group totals give the offsets of the later
+    partitions, and the running sum inside a partition is a window over that
+    partition's slice only.  Rows with equal (groups, order) keys should be
+    unique, or their order among themselves is arbitrary.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = df.withColumn("__v", value).repartitionByRange(n, *groups, *order).withColumn("__pid", F.spark_partition_id())
+    totals = parts.groupBy("__pid", *groups).agg(F.sum("__v").alias("__part"))
+    before = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", *groups, F.coalesce(F.sum("__part").over(before), F.lit(0)).alias("__offset"))
+    small = offsets.limit(MAX_BROADCAST_OFFSETS + 1).count() <= MAX_BROADCAST_OFFSETS
+    offsets = F.broadcast(offsets) if small else offsets
+    local = Window.partitionBy("__pid", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = parts.withColumn("__local", F.sum("__v").over(local))
+    joined = with_local.join(offsets, ["__pid", *groups])
+    return joined.withColumn(name, F.col("__offset") + F.col("__local")).drop("__v", "__pid", "__part", "__offset", "__local")
+
+
 def grouped_auc(df: DataFrame, groups: list[str], label: str, score: str) -> DataFrame:
     """Exact area under the ROC curve per group; ties count one half.
 
     Rows are first reduced to (group, score) counts of positives p and negatives n
-    (partial aggregation), so the ordered pass per group holds one row per
-    distinct score.  With c the running count of negatives up to and including a
-    score, AUC = sum(p * (c - n / 2)) / (P * N); NULL when a class is absent.
+    (partial aggregation).  With c the running count of negatives up to and
+    including a score (a distributed running total), AUC = sum(p * (c - n / 2)) /
+    (P * N); NULL when a class is absent.
     """
     per_score = df.groupBy(*groups, score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("p"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("n"),
     )
-    w = Window.partitionBy(*groups).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = per_score.withColumn("c", F.sum("n").over(w))
+    ranked = running_total(per_score, groups, [F.col(score).asc()], F.col("n"), "c")
     out = ranked.groupBy(*groups).agg(
         F.sum(F.col("p") * (F.col("c") - F.col("n") / 2)).alias("area"),
         F.sum("p").alias("pos"),

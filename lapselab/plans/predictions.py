@@ -99,17 +99,9 @@ def score_lift_deciles(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate per score decile against the overall rate, per target and run month."""
     m = matched_outcomes(spark, root)
     g = ["target", "event_date"]
-    order = Window.partitionBy(*g).orderBy(
-        F.col("score").desc(), F.col("policy_id").asc_nulls_last(), F.col("customer_id").asc_nulls_last()
-    )
-    whole = Window.partitionBy(*g)
-    ranked = m.select(
-        *g,
-        "label",
-        F.row_number().over(order).alias("r"),
-        F.count(F.lit(1)).over(whole).alias("n"),
-        F.sum("label").over(whole).alias("group_churned"),
-    )
+    order = [F.col("score").desc(), F.col("policy_id").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    sizes = m.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("group_churned"))
+    ranked = metrics.running_total(m, g, order, F.lit(1), "r").join(sizes, g)
     decile = (1 + F.floor(10 * (F.col("r") - 1) / F.col("n"))).cast("int")
     out = ranked.groupBy(*g, decile.alias("decile")).agg(
         F.count(F.lit(1)).alias("rows"),
