@@ -12,31 +12,47 @@ from lapselab.plans.panel import Panel
 from lapselab.sources.tables import Tables
 
 
+def _catalog_flags(snapshots: DataFrame, products: DataFrame) -> DataFrame:
+    """Snapshots with ``in_products`` and ``family_code`` flags from the product catalog.
+
+    The catalog is inlined as literals when small (size checked) and joined otherwise.
+    """
+    rows = products.select("product_code", "family").limit(eligibility.MAX_INLINE_CODES + 1).collect()
+    code = F.col("product_code")
+    if len(rows) <= eligibility.MAX_INLINE_CODES:
+        codes = sorted({r["product_code"] for r in rows if r["product_code"] is not None})
+        family_codes = sorted({r["product_code"] for r in rows if r["family"] is not None and r["product_code"] is not None})
+        return snapshots.select(
+            "*",
+            F.coalesce(code.isin(codes) if codes else F.lit(False), F.lit(False)).alias("in_products"),
+            F.coalesce(code.isin(family_codes) if family_codes else F.lit(False), F.lit(False)).alias("family_code"),
+        )
+    catalog = products.groupBy("product_code").agg(F.max(F.col("family").isNotNull()).alias("__has_family"))
+    joined = snapshots.join(catalog, "product_code", "left")
+    return joined.select(
+        *snapshots.columns,
+        joined["__has_family"].isNotNull().alias("in_products"),
+        F.coalesce(joined["__has_family"], F.lit(False)).alias("family_code"),
+    )
+
+
 def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot month: rows, repeats and the rows each defect affects."""
     cfg = DEFAULT
     t = Tables(spark, root)
-    products = t.products
-    catalog = eligibility.inline_catalog(products)
-    known = products.select("product_code").limit(eligibility.MAX_INLINE_CODES + 1).collect()
-    codes = {r["product_code"] for r in known}
-    if catalog is None or len(codes) > eligibility.MAX_INLINE_CODES:
-        raise ValueError("product catalog too large to inline")
     all_cols = quality.SNAPSHOT_ROW + ["loaded_at"]
     distinct_rows = t.policy_snapshots.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
-    code = F.col("product_code")
-    in_products = code.isin(sorted(codes)) if codes else F.lit(False)
-    holder = F.col("member_type") == F.lit(cfg.holder_code)
-    family_code = eligibility.in_catalog(code, catalog)
+    flagged = _catalog_flags(distinct_rows, t.products)
+    holder = F.coalesce(F.col("member_type") == F.lit(cfg.holder_code), F.lit(False))
     flags = {
         "null_customer": F.col("customer_id").isNull(),
         "null_start": F.col("start_date").isNull(),
-        "not_holder": ~F.coalesce(holder, F.lit(False)),
-        "unknown_code": ~F.coalesce(in_products, F.lit(False)),
-        "other_line": F.coalesce(in_products & ~family_code, F.lit(False)),
-        "eligible": F.coalesce(holder & family_code, F.lit(False)),
+        "not_holder": ~holder,
+        "unknown_code": ~F.col("in_products"),
+        "other_line": F.col("in_products") & ~F.col("family_code"),
+        "eligible": holder & F.col("family_code"),
     }
-    return distinct_rows.groupBy("period").agg(
+    return flagged.groupBy("period").agg(
         F.sum("copies").alias("rows"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeats"),
         *[F.sum(F.when(cond, F.col("copies")).otherwise(0)).cast("long").alias(name) for name, cond in flags.items()],
@@ -107,21 +123,15 @@ def late_snapshot_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def product_code_audit(spark: SparkSession, root: str) -> DataFrame:
     """Codes seen in the snapshots against the catalog, including near misses on spacing."""
     t = Tables(spark, root)
-    rows = t.products.select("product_code", "family").limit(eligibility.MAX_INLINE_CODES + 1).collect()
-    if len(rows) > eligibility.MAX_INLINE_CODES:
-        raise ValueError("product catalog too large to inline")
-    families = {r["product_code"]: r["family"] for r in rows}
-    codes = sorted(families)
     per_code = t.policy_snapshots.groupBy("product_code").agg(F.count(F.lit(1)).alias("rows"))
-    code = F.col("product_code")
-    known = [c for c, f in families.items() if f is not None]
-    family = eligibility.family_of(code, {c: families[c] for c in known})
-    return per_code.select(
-        "product_code",
-        "rows",
-        F.coalesce(code.isin(codes), F.lit(False)).alias("in_catalog"),
-        family.alias("family"),
-        F.coalesce(F.trim(code).isin(codes), F.lit(False)).alias("trimmed_in_catalog"),
+    catalog = t.products.select(F.col("product_code").alias("c"), F.col("family").alias("f"))
+    exact = per_code.join(catalog, per_code["product_code"] == catalog["c"], "left")
+    trimmed = catalog.select(F.col("c").alias("tc"))
+    both = exact.join(trimmed, F.trim(exact["product_code"]) == trimmed["tc"], "left")
+    return both.groupBy("product_code", "rows").agg(
+        F.max(F.col("c").isNotNull()).alias("in_catalog"),
+        F.max("f").alias("family"),
+        F.max(F.col("tc").isNotNull()).alias("trimmed_in_catalog"),
     )
 
 
