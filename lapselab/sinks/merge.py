@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapselab.session import path_exists
+from lapselab.sinks.tables import clustered_for_write
 
 
 class MonthPartitionedTable:
@@ -46,7 +47,8 @@ class MonthPartitionedTable:
         return self.spark.read.schema(self.schema).parquet(path)
 
     def overwrite(self, df: DataFrame) -> None:
-        df.select(*self.schema.names).write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
+        ordered = clustered_for_write(df.select(*self.schema.names), [self.partition_col])
+        ordered.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
 
     def merge(
         self,
@@ -77,7 +79,7 @@ class MonthPartitionedTable:
             current = current.join(gone, cond, "left_anti")
         merged = self._stage_frame(resolve(current, staged))
         (
-            merged.write.mode("overwrite")
+            clustered_for_write(merged, [self.partition_col]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
             .parquet(self.path)

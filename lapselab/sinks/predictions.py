@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapselab.sinks.tables import clustered_for_write
 from lapselab.sources.schemas import PRIOR_SCORES
 
 COLUMNS = [f.name for f in PRIOR_SCORES.fields]
@@ -30,7 +31,8 @@ class PredictionTable:
         return os.path.join(self.path, f"event_date={month.isoformat()}")
 
     def create_from(self, rows: DataFrame) -> None:
-        rows.select(*COLUMNS).write.mode("overwrite").partitionBy("event_date").parquet(self.path)
+        ordered = clustered_for_write(rows.select(*COLUMNS), ["event_date"], ["target", "policy_id"])
+        ordered.write.mode("overwrite").partitionBy("event_date").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(PRIOR_SCORES).parquet(self.path).select(*COLUMNS)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapselab.plans.intake import PANEL_SCHEMA, merge_copies, unusable_reason
+from lapselab.sinks.tables import clustered_for_write
 from lapselab.sources.schemas import POLICY_SNAPSHOTS
 
 
@@ -35,15 +36,15 @@ class SnapshotStreamIntake:
             os.path.join(self.quarantine, f"batch_id={batch_id}")
         )
         usable = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("batch_id", F.lit(batch_id))
-        (usable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period", "batch_id").parquet(self.raw))
+        (clustered_for_write(usable, ["period"], ["policy_id"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("period", "batch_id").parquet(self.raw))
         months = [r[0] for r in usable.select("period").distinct().collect()]
         if not months:
             return
         stored = self.spark.read.parquet(self.raw).where(F.col("period").isin(months)).drop("batch_id")
         rebuilt = merge_copies(stored.select(*POLICY_SNAPSHOTS.names)).select(*PANEL_SCHEMA.names)
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(self.panel))
+        (clustered_for_write(rebuilt, ["period"], ["policy_id"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(self.panel))
 
     def start(self, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
         stream = (
