@@ -30,7 +30,10 @@ def profile_columns(df: DataFrame, numeric: list[str], strings: list[str], exact
     """One row per column: counts, missing, distinct and, for numbers, moments and quartiles.
 
     exact=False uses HyperLogLog++ distinct counts and approximate quartiles with
-    rank error below 1/10,000 of the column's count.
+    rank error below 1/10,000 of the column's count.  Exact quartiles gather a
+    column's values in one task, so they suit bounded inputs (a scoring cohort, a
+    training set); the approximate form keeps fixed-size sketches per column and
+    is the one to use on very large tables.
     """
     if not strings:
         return _numeric_profile(df, numeric, exact)

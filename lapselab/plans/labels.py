@@ -130,3 +130,33 @@ def label_revisions(
         F.col("a.churned").alias("label_then"),
         F.col("b.churned").alias("label_now"),
     )
+
+
+def in_force_months(spark: SparkSession, root: str) -> DataFrame:
+    """Policy months on or after the anchor date: the months renewals are counted from."""
+    months = Panel(spark, root).months
+    return months.where(F.col("anchor_date").isNotNull() & (F.col("period") >= F.col("anchor_date"))).select(
+        "period", "customer_id", "policy_id", "family", "anchor_date"
+    )
+
+
+def policy_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Per policy month in force: month boundaries crossed since the anchor and completed years."""
+    from lapselab.functions import dates
+
+    rows = in_force_months(spark, root)
+    return rows.select(
+        "period", "customer_id", "policy_id", "family", "anchor_date",
+        dates.months_crossed(F.col("anchor_date"), F.col("period")).cast("int").alias("months_in_force"),
+        dates.policy_year(F.col("anchor_date"), F.col("period")).alias("policy_years"),
+    )
+
+
+def matured_renewals(spark: SparkSession, root: str, run_month: dt.date = TRAINING_RUN_MONTH) -> DataFrame:
+    """Renewals of the calendar strictly before the run month, the ones whose outcome is known."""
+    return Panel(spark, root).calendar.where(F.col("event_date") < F.lit(run_month))
+
+
+def churn_flags(spark: SparkSession, root: str) -> DataFrame:
+    """The label table in long form: one churn flag per renewal and family at run month 2021-05."""
+    return Panel(spark, root).labels_long(TRAINING_RUN_MONTH).select(*LABEL_COLUMNS, "churned")

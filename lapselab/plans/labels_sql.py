@@ -250,3 +250,21 @@ REQUEST_RETRIES = """
 SELECT request_id, count(*) AS messages, min(received_at) AS first_received,
   max(received_at) AS last_received, count(DISTINCT payload) = 1 AS same_payload
 FROM scoring_requests GROUP BY request_id HAVING count(*) >= 2"""
+
+IN_FORCE_MONTHS = f"""WITH {label_base()}
+SELECT period, customer_id, policy_id, family, anchor AS anchor_date FROM anchored
+WHERE anchor IS NOT NULL AND period >= anchor"""
+
+POLICY_TENURE = f"""WITH {label_base()}
+SELECT period, customer_id, policy_id, family, anchor AS anchor_date,
+  CAST((year(period) - year(anchor)) * 12 + month(period) - month(anchor) AS INTEGER) AS months_in_force,
+  CAST(((year(period) - year(anchor)) * 12 + month(period) - month(anchor)) // 12 AS INTEGER) AS policy_years
+FROM anchored WHERE anchor IS NOT NULL AND period >= anchor"""
+
+MATURED_RENEWALS = f"""WITH {label_base()}
+SELECT customer_id, policy_id, family, event_date, check_date,
+  CAST(policy_year AS INTEGER) AS policy_year, CAST(months_seen AS BIGINT) AS months_seen
+FROM checked WHERE event_date < DATE '2021-05-01'"""
+
+CHURN_FLAGS = f"""{_LABELS_0501}
+SELECT event_date, customer_id, policy_id, family, CAST(churned AS BIGINT) AS churned FROM labels"""

@@ -23,7 +23,7 @@ from lapselab.operators import features as feat
 from lapselab.operators import metrics
 from lapselab.plans.features import LABEL_KEYS, FeatureStore
 from lapselab.plans.labels import with_split
-from lapselab.session import new_workspace, path_exists, shared_dir
+from lapselab.session import new_workspace, path_exists, path_fingerprint, shared_dir
 from lapselab.sinks.tables import write_table
 from lapselab.sources.schemas import ALL_FEATURES, STRING_FEATURES
 
@@ -64,8 +64,14 @@ class Training:
 
     @cached_property
     def model_root(self) -> str:
-        """Model store of this data folder and configuration, under the shared folder."""
-        digest = hashlib.sha1(repr((os.path.abspath(self.root), self.cfg)).encode()).hexdigest()[:16]
+        """Model store of this data folder, its content and the configuration, under the shared folder."""
+        from lapselab import __version__
+        from lapselab.sources.tables import table_path
+
+        inputs = [path_fingerprint(self.spark, table_path(self.root, t))
+                  for t in ("products", "policy_snapshots", "policy_features", "person_features")]
+        key = repr((__version__, self.root, inputs, self.cfg))
+        digest = hashlib.sha1(key.encode()).hexdigest()[:16]
         return os.path.join(shared_dir(self.spark), "lapselab", "models", digest)
 
     def model_path(self, target: str) -> str:
@@ -166,10 +172,13 @@ def validation_auc(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for t, model in ctx.models().items():
         valid = ctx.training_set(t).where(F.col("split") == "VALIDATE")
-        scored = model.score_rounds(valid, [50, 100], keep=["target"])
+        total = len(model.trees.treeWeights)
         for rounds in (50, 100):
-            one = scored.select("target", F.col(f"score_{rounds}").alias("score"),
-                                F.lit(t).alias("target_name"), F.lit(rounds).alias("round"))
+            if rounds >= total:
+                scored = model.score(valid, keep=["target"])
+            else:
+                scored = model.score_rounds(valid, [rounds], keep=["target"]).withColumnRenamed(f"score_{rounds}", "score")
+            one = scored.select("target", "score", F.lit(t).alias("target_name"), F.lit(rounds).alias("round"))
             parts.append(metrics.grouped_auc(one, ["target_name", "round"], "target", "score").select(
                 "target_name", "round", "rows", F.col("auc").alias("validate_auc")
             ))
@@ -195,3 +204,11 @@ def align_types_model(spark: SparkSession, root: str):
     """Type alignment fitted on the 77 features of the enriched label table."""
     ctx = training_context(spark, root)
     return AlignTypes(exclude=[]).fit(ctx.labelled.select(*ALL_FEATURES))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """TEST area under the ROC curve of each family model (ties count one half)."""
+    scored = train_classifier(spark, root)
+    return metrics.grouped_auc(scored, ["target_name"], "label", "score").select(
+        "target_name", "rows", F.col("positives").alias("churned"), "auc"
+    )

@@ -165,3 +165,15 @@ def scoring_job(
         batch = batch.unionByName(b)
     table.replace_month(run_month, batch)
     return table.read()
+
+
+def prediction_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Scored cohort rows in the prediction table's long form, one row per scored target."""
+    ctx = training_context(spark, root)
+    cohort = FeatureStore(spark, root).cohort()
+    wide = scores_by_product(cohort, ctx.models()).withColumn("model_version", F.lit(ctx.cfg.model_version))
+    targets = list(ctx.cfg.targets)
+    long = wide.unpivot(["event_date", "scored_at", "customer_id", "policy_id", "model_version"], targets, "target", "score")
+    return long.where(F.col("score").isNotNull()).select(
+        "event_date", "scored_at", "customer_id", "policy_id", "model_version", "target", "score"
+    )

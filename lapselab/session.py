@@ -25,10 +25,12 @@ def apply_job_conf(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder, named by ``spark.checkpoint.dir``.
 
-    A session without one (a local test) gets a folder under ``spark.local.dir``
-    or the system temp folder, registered as its checkpoint folder.
+    Only a local session (tests, a laptop) may run without one: it gets a folder
+    under ``spark.local.dir`` or the system temp folder, registered as its
+    checkpoint folder.  On a cluster a machine-local folder would be lost with its
+    executor, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -36,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         base = os.path.join(sc.getConf().get("spark.local.dir", tempfile.gettempdir()), "lapselab-checkpoints")
@@ -55,3 +59,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def path_fingerprint(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(total bytes, latest modification time) under ``path``; (0, 0) when it is absent."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return (0, 0)
+    return (int(fs.getContentSummary(p).getLength()), int(fs.getFileStatus(p).getModificationTime()))

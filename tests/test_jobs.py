@@ -76,3 +76,15 @@ def test_record_scores_repeat_for_retries(spark, sf01):
     joined = scores.join(reqs, "message_id")
     spread = joined.groupBy("payload", "record_index").agg((F.max("score") - F.min("score")).alias("d"))
     assert spread.where(F.col("d") > 0).count() == 0
+
+
+def test_first_trees_score_matches_model_at_full_length(ctx):
+    """The tree-by-tree margin reproduces the fitted model's own probability."""
+    model = ctx.model("churn_network")
+    valid = ctx.training_set("churn_network").where(F.col("split") == "VALIDATE")
+    keys = ["event_date", "customer_id", "policy_id"]
+    total = len(model.trees.treeWeights)
+    by_trees = {tuple(r[k] for k in keys): r[f"score_{total}"] for r in model.score_rounds(valid, [total], keep=keys).collect()}
+    full = {tuple(r[k] for k in keys): r.score for r in model.score(valid, keep=keys).collect()}
+    assert by_trees.keys() == full.keys()
+    assert all(by_trees[k] == pytest.approx(full[k], abs=1e-9) for k in full)

@@ -34,6 +34,10 @@ CASES = {
     "late_snapshot_arrivals": (quality.late_snapshot_arrivals, labels_sql.LATE_SNAPSHOT_ARRIVALS),
     "product_code_audit": (quality.product_code_audit, labels_sql.PRODUCT_CODE_AUDIT),
     "request_retries": (quality.request_retries, labels_sql.REQUEST_RETRIES),
+    "in_force_months": (labels.in_force_months, labels_sql.IN_FORCE_MONTHS),
+    "policy_tenure": (labels.policy_tenure, labels_sql.POLICY_TENURE),
+    "matured_renewals": (labels.matured_renewals, labels_sql.MATURED_RENEWALS),
+    "churn_flags": (labels.churn_flags, labels_sql.CHURN_FLAGS),
 }
 
 
