@@ -95,13 +95,16 @@ class FamilyModel:
     def score_rounds(self, rows: DataFrame, rounds: list[int], keep: list[str]) -> DataFrame:
         """Probabilities from the first k trees for each k in ``rounds``: 1 / (1 + exp(-2 * margin)).
 
-        One pass over the trees keeps a running margin and records it at each k;
-        every step projects away the previous tree's output, so the plan stays narrow.
+        The assembled rows are persisted first, so each tree's projection is
+        planned on top of the stored vectors rather than the whole preprocessing
+        plan.  One pass over the trees keeps a running margin and records it at
+        each k; the result is persisted and the assembled rows released.
         """
         gbt = self.trees
-        cur = PipelineModel(stages=self.pipeline.stages[:-1]).transform(rows).select(
-            *keep, FEATURES_COL, F.lit(0.0).alias("__margin")
-        )
+        assembled = PipelineModel(stages=self.pipeline.stages[:-1]).transform(rows).select(*keep, FEATURES_COL)
+        assembled = assembled.persist()
+        assembled.count()
+        cur = assembled.select(*keep, FEATURES_COL, F.lit(0.0).alias("__margin"))
         done: list[str] = []
         last = max(rounds)
         for i, (tree, weight) in enumerate(zip(gbt.trees[:last], gbt.treeWeights[:last])):
@@ -112,7 +115,10 @@ class FamilyModel:
                 name = f"score_{i + 1}"
                 cur = cur.withColumn(name, 1.0 / (1.0 + F.exp(-2.0 * F.col("__margin"))))
                 done.append(name)
-        return cur.select(*keep, *done)
+        result = cur.select(*keep, *done).persist()
+        result.count()
+        assembled.unpersist()
+        return result
 
     def importance(self) -> list[tuple[str, float]]:
         """(source feature, share of total split gain), summed over the feature's vector slots."""

@@ -118,11 +118,17 @@ def distributions(df: DataFrame, numeric: list[str], strings: list[str]) -> Data
         F.col("v").alias("value"), F.lit(None).cast("double").alias("bin_low"),
         F.lit(None).cast("double").alias("bin_high"), "rows",
     )
-    ranges = numeric_ranges(df, numeric)
+    ranges = numeric_ranges(df, numeric).where(F.col("lo").isNotNull())
     nums = long_numeric(df, numeric).where(~is_missing(F.col("v"), True)).join(F.broadcast(ranges), "column")
-    binned = nums.groupBy("column", "lo", "hi", bin_index(F.col("v"), F.col("lo"), F.col("hi")).alias("position")).agg(
+    counts = nums.groupBy("column", bin_index(F.col("v"), F.col("lo"), F.col("hi")).alias("position")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+    # Every bin of a column is listed, empty ones with 0 rows; a constant column has bin 0 only.
+    slots = ranges.select(
+        "column", "lo", "hi",
+        F.explode(F.when(F.col("hi") == F.col("lo"), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(BINS - 1)))).alias("position"),
+    )
+    binned = slots.join(counts, ["column", "position"], "left").withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long"))
     width = (F.col("hi") - F.col("lo")) / BINS
     bins = binned.select(
         "column", F.lit("bin").alias("item"), "position", F.lit(None).cast("string").alias("value"),

@@ -135,9 +135,10 @@ def scoring_job(
 ) -> DataFrame:
     """Scores the run month's cohort with each stored family model and replaces that month.
 
-    The prediction table starts as a copy of the stored one; per target the raw and
-    preprocessed inputs are profiled, and the scores of all targets replace the
-    run month in one partition write.
+    The prediction table starts as a copy of the stored one; per target the model
+    bundle comes from the model store, the raw and preprocessed inputs are
+    profiled (sketch-based statistics, which stay cheap on large cohorts), and the
+    scores of all targets replace the run month in one partition write.
     """
     ctx = training_context(spark, root)
     version = ctx.cfg.model_version
@@ -147,14 +148,13 @@ def scoring_job(
     cohort = FeatureStore(spark, root).cohort(run_month, run_time)
     batches = []
     for t in ctx.cfg.targets:
-        ctx.model(t)  # fitted and stored once if the model store has no bundle yet
-        model = ml.load_family_model(ctx.model_path(t), t)
+        model = ctx.model(t)  # the bundle of the model store (stored first when freshly fitted)
         due = model_rows(cohort.where(F.col(t) == 1))
-        profiling.profile_columns(due, list(NUMERIC_FEATURES), list(STRING_FEATURES)).write.mode("overwrite").parquet(
-            os.path.join(work, "reports", t, version, "raw"))
+        raw_profile = profiling.profile_columns(due, list(NUMERIC_FEATURES), list(STRING_FEATURES), exact=False)
+        raw_profile.write.mode("overwrite").parquet(os.path.join(work, "reports", t, version, "raw"))
         pre = ml.preprocessed_features(model.preprocessing, due)
-        profiling.profile_columns(pre, list(ALL_FEATURES), []).write.mode("overwrite").parquet(
-            os.path.join(work, "reports", t, version, "preprocessed"))
+        pre_profile = profiling.profile_columns(pre, list(ALL_FEATURES), [], exact=False)
+        pre_profile.write.mode("overwrite").parquet(os.path.join(work, "reports", t, version, "preprocessed"))
         scored = model.score(due, keep=["customer_id", "policy_id"])
         batches.append(scored.select(
             F.lit(run_month).alias("event_date"), timestamp_literal(run_time).alias("scored_at"),

@@ -55,7 +55,8 @@ def test_distributions(df):
     rows = profiling.distributions(df, ["x", "c", "e"], ["s"]).collect()
     bins = {(r.column, r.position): r.rows for r in rows if r.item == "bin"}
     assert sum(v for (c, _), v in bins.items() if c == "x") == 6
-    assert bins[("x", 0)] == 1 and bins[("x", 9)] == 1
+    assert sorted(p for c, p in bins if c == "x") == list(range(10))
+    assert bins[("x", 0)] == 1 and bins[("x", 9)] == 1 and bins[("x", 5)] == 0
     assert [k for k in bins if k[0] == "c"] == [("c", 0)]
     assert not [k for k in bins if k[0] == "e"]
     tops = sorted((r.position, r.value, r.rows) for r in rows if r.item == "top")
