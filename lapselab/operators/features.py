@@ -10,7 +10,6 @@ from lapselab.sources.schemas import (
     ALL_FEATURES,
     NUMERIC_FEATURES,
     PERSON_FEATURES,
-    PERSON_NUMERIC_FEATURES,
     POLICY_FEATURES,
     STRING_FEATURES,
 )

@@ -21,7 +21,6 @@ from lapselab.sources.schemas import (
     NUMERIC_FEATURES,
     PERSON_FEATURES,
     POLICY_FEATURES,
-    STRING_FEATURES,
 )
 
 LABEL_KEYS = ["event_date", "customer_id", "policy_id", "family"]

@@ -5,8 +5,6 @@ from __future__ import annotations
 from lapselab.plans.labels_sql import label_base
 from lapselab.sources.schemas import PERSON_FEATURES, POLICY_FEATURES
 
-__all__ = ["POLICY_FEATURES", "PERSON_FEATURES"]
-
 _PERSON_COLS = ", ".join(PERSON_FEATURES)
 _POLICY_COLS = ", ".join(POLICY_FEATURES)
 

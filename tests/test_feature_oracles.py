@@ -5,6 +5,7 @@ import os
 import pytest
 
 from lapselab.plans import features, features_sql
+from lapselab.sources.schemas import POLICY_FEATURES
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -37,14 +38,14 @@ def test_matches_sql(spark, folder, name):
 def test_policy_values_match_asof_join(spark, sf01):
     """The policy map carries exactly the values of the DuckDB as-of match, NaN included."""
     got = features.point_in_time_policy_features(spark, sf01).collect()
-    cols = ", ".join(features_sql.POLICY_FEATURES)
+    cols = ", ".join(POLICY_FEATURES)
     sql = f"WITH {features_sql.feature_base()} SELECT event_date, customer_id, policy_id, family, policy_feature_date, {cols} FROM policy_match"
     expected = duck(sf01).execute(sql).fetchall()
     flat = [
         (r.event_date, r.customer_id, r.policy_id, r.family, r.policy_feature_date,
-         *[r.policy_values[n] for n in features_sql.POLICY_FEATURES])
+         *[r.policy_values[n] for n in POLICY_FEATURES])
         for r in got
     ]
     for r in got:
-        assert sorted(r.policy_values) == sorted(features_sql.POLICY_FEATURES)
+        assert sorted(r.policy_values) == sorted(POLICY_FEATURES)
     assert_same_rows(flat, expected)
