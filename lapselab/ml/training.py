@@ -19,6 +19,7 @@ ROW_KEYS = ["split", "target", "event_date", "customer_id", "policy_id"]
 INDEX_SUFFIX = "__index"
 FILLED_SUFFIX = "__filled"
 FEATURES_COL = "features_vector"
+RAW_PREFIX = "__raw__"
 LABEL_COL = "target"
 
 
@@ -87,10 +88,17 @@ class FamilyModel:
         return PipelineModel(stages=self.pipeline.stages[:3])
 
     def score(self, rows: DataFrame, score_col: str = "score", keep: list[str] | None = None) -> DataFrame:
-        """Rows with the churn probability; ``keep`` columns (default all input columns) are carried."""
+        """Rows with the churn probability; ``keep`` columns (default all input columns) are carried.
+
+        Kept feature columns come back as they went in: the preprocessing rewrites
+        features in place, so raw copies ride through the pipeline under other names.
+        """
         keep = keep or rows.columns
-        scored = self.pipeline.transform(rows)
-        return scored.select(*keep, churn_probability().alias(score_col))
+        raw = [c for c in keep if c in ALL_FEATURES]
+        staged = rows.select("*", *[F.col(c).alias(RAW_PREFIX + c) for c in raw])
+        scored = self.pipeline.transform(staged)
+        out = [F.col(RAW_PREFIX + c).alias(c) if c in raw else F.col(c) for c in keep]
+        return scored.select(*out, churn_probability().alias(score_col))
 
     def score_rounds(self, rows: DataFrame, rounds: list[int], keep: list[str]) -> DataFrame:
         """Probabilities from the first k trees for each k in ``rounds``: 1 / (1 + exp(-2 * margin)).

@@ -88,3 +88,38 @@ def test_first_trees_score_matches_model_at_full_length(ctx):
     full = {tuple(r[k] for k in keys): r.score for r in model.score(valid, keep=keys).collect()}
     assert by_trees.keys() == full.keys()
     assert all(by_trees[k] == pytest.approx(full[k], abs=1e-9) for k in full)
+
+
+def test_score_by_product_keeps_pattern_and_raw_features(spark, sf01):
+    scored = {(r.customer_id, r.policy_id, r.family): r for r in scoring.score_by_product(spark, sf01).collect()}
+    from lapselab.plans import features as feature_jobs
+
+    raw = {(r.customer_id, r.policy_id, r.family): r for r in feature_jobs.scoring_features(spark, sf01).collect()}
+    assert scored.keys() == raw.keys()
+    for k, r in raw.items():
+        s = scored[k]
+        for t in ("churn_essential", "churn_network", "churn_fullcare", "churn_priority"):
+            if r[t] is None:
+                assert s[t] is None
+            elif r[t] == 1:
+                assert 0.0 <= s[t] <= 1.0
+            else:
+                assert s[t] == r[t]
+        assert s.str_features == r.str_features
+        assert {n: (v if v == v else "NaN") for n, v in s.num_features.items()} == {
+            n: (v if v == v else "NaN") for n, v in r.num_features.items()
+        }
+
+
+def test_training_sets_carry_features_unchanged(spark, sf01, ctx):
+    stacked = modeling.training_set_export(spark, sf01)
+    labelled = ctx.labelled
+    one = stacked.where(F.col("target_name") == "churn_network").select(
+        "event_date", "customer_id", "policy_id", F.col("num_features")["amount_usd_billed"].alias("v"),
+        F.col("str_features")["district"].alias("d"),
+    )
+    base = labelled.where(F.col("churn_network").isNotNull()).select(
+        "event_date", "customer_id", "policy_id", F.col("amount_usd_billed").alias("v"), F.col("district").alias("d")
+    )
+    assert_same_rows(one.collect(), base.collect())
+    assert stacked.groupBy("target_name").count().count() == 4
