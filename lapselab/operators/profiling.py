@@ -141,20 +141,20 @@ def distributions(df: DataFrame, numeric: list[str], strings: list[str]) -> Data
     return tops.unionByName(bins)
 
 
-def bucketed(reference: DataFrame, rows: DataFrame, numeric: list[str], strings: list[str], keep: list[str]) -> DataFrame:
-    """Long (keep..., column, bucket) rows of ``rows`` on buckets defined by ``reference``.
+def bucketed(baseline: DataFrame, rows: DataFrame, numeric: list[str], strings: list[str], keep: list[str]) -> DataFrame:
+    """Long (keep..., column, bucket) rows of ``rows`` on buckets defined by ``baseline``.
 
-    Numbers: 'bin_0'..'bin_9' over the reference range; strings: the reference's
+    Numbers: 'bin_0'..'bin_9' over the baseline range; strings: the baseline's
     10 most frequent values and '(other)'; '(missing)' for missing values.  The
     per-column bucket definitions are small (one row per column or top value)
     and are broadcast.
     """
-    ranges = numeric_ranges(reference, numeric)
+    ranges = numeric_ranges(baseline, numeric)
     nums = long_numeric(rows, numeric, keep).join(F.broadcast(ranges), "column", "left")
     nb = F.when(is_missing(F.col("v"), True), F.lit("(missing)")).otherwise(
         F.concat(F.lit("bin_"), bin_index(F.col("v"), F.col("lo"), F.col("hi")).cast("string"))
     )
-    tops = top_values(reference, strings).select("column", F.col("v").alias("top"))
+    tops = top_values(baseline, strings).select("column", F.col("v").alias("top"))
     strs = long_strings(rows, strings, keep).alias("s").join(
         F.broadcast(tops.withColumnRenamed("column", "tcol")),
         (F.col("s.column") == F.col("tcol")) & (F.col("s.v") == F.col("top")),
@@ -164,15 +164,15 @@ def bucketed(reference: DataFrame, rows: DataFrame, numeric: list[str], strings:
     return nums.select(*keep, "column", nb.alias("bucket")).unionByName(strs.select(*keep, "column", sb.alias("bucket")))
 
 
-def compare(reference: DataFrame, other: DataFrame, numeric: list[str], strings: list[str]) -> DataFrame:
-    """(column, bucket, train_share, test_share) on buckets defined by ``reference``."""
-    both = bucketed(reference, reference.withColumn("__side", F.lit("a")), numeric, strings, ["__side"]).unionByName(
-        bucketed(reference, other.withColumn("__side", F.lit("b")), numeric, strings, ["__side"])
+def compare(baseline: DataFrame, other: DataFrame, numeric: list[str], strings: list[str]) -> DataFrame:
+    """(column, bucket, train_share, test_share) on buckets defined by ``baseline``."""
+    both = bucketed(baseline, baseline.withColumn("__side", F.lit("a")), numeric, strings, ["__side"]).unionByName(
+        bucketed(baseline, other.withColumn("__side", F.lit("b")), numeric, strings, ["__side"])
     )
     counts = both.groupBy("column", "bucket").agg(
         F.count_if(F.col("__side") == "a").alias("a"), F.count_if(F.col("__side") == "b").alias("b")
     )
-    na, nb = reference.count(), other.count()
+    na, nb = baseline.count(), other.count()
     return counts.select(
         "column", "bucket",
         (F.col("a") / F.lit(na) if na else F.lit(0.0)).cast("double").alias("train_share"),
