@@ -18,35 +18,36 @@ from pyspark.sql import functions as F
 MATCH = "__asof_match"
 
 
-def asof_join(
-    left: DataFrame,
+def asof_matches(
+    probes: DataFrame,
     right: DataFrame,
     keys: list[str],
-    left_time: str,
+    probe_time: str,
     right_time: str,
     right_cols: list[str],
     direction: str = "backward",
     match_alias: str = "match",
 ) -> DataFrame:
-    """Left rows, each once, with a struct column ``match_alias`` of the matched right row.
+    """Each distinct (keys, probe_time) of ``probes`` with a struct of its matched right row.
 
-    backward: the right row with the greatest ``right_time <= left_time``.
-    forward: the right row with the smallest ``right_time >= left_time``.
-    A NULL key never matches; unmatched rows get a NULL struct.  ``right`` must be
-    unique on (keys, right_time).  The struct holds ``right_time`` and ``right_cols``.
+    backward: the right row with the greatest ``right_time <= probe_time``.
+    forward: the right row with the smallest ``right_time >= probe_time``.
+    Right rows with a NULL key are dropped, so a probe with a NULL key gets a NULL
+    struct, as does a probe with no match.  ``right`` must be unique on
+    (keys, right_time).  The struct holds ``right_time`` and ``right_cols``.
     """
     if direction not in ("backward", "forward"):
         raise ValueError(direction)
-    not_null = [F.col(k).isNotNull() for k in keys]
-    key_ok = not_null[0]
-    for c in not_null[1:]:
-        key_ok = key_ok & c
-    probes = left.where(key_ok).select(*keys, F.col(left_time).alias("__t")).distinct()
+    key_ok = F.lit(True)
+    for k in keys:
+        key_ok = key_ok & F.col(k).isNotNull()
+    distinct_probes = probes.select(*keys, F.col(probe_time).alias("__t")).distinct()
     payload = F.struct(*[F.col(c) for c in [right_time, *right_cols]])
     facts = right.where(key_ok).select(
-        *keys, F.col(right_time).alias("__t"), payload.alias(MATCH), F.lit(0 if direction == "backward" else 1).alias("__order")
+        *keys, F.col(right_time).alias("__t"), payload.alias(MATCH),
+        F.lit(0 if direction == "backward" else 1).alias("__order"),
     )
-    probe_rows = probes.select(
+    probe_rows = distinct_probes.select(
         *keys, "__t", F.lit(None).cast(facts.schema[MATCH].dataType).alias(MATCH),
         F.lit(1 if direction == "backward" else 0).alias("__order"),
     )
@@ -59,14 +60,36 @@ def asof_join(
     else:
         nearest = F.first(MATCH, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
         is_probe = F.col("__order") == 0
-    matched = (
+    return (
         facts.unionByName(probe_rows)
         .select(*keys, "__t", "__order", nearest.alias(match_alias))
         .where(is_probe)
-        .select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col("__t").alias("__k_t"), match_alias)
+        .select(*keys, F.col("__t").alias(probe_time), match_alias)
     )
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    left_time: str,
+    right_time: str,
+    right_cols: list[str],
+    direction: str = "backward",
+    match_alias: str = "match",
+) -> DataFrame:
+    """Left rows, each once, with a struct column ``match_alias`` of the matched right row.
+
+    The matching is ``asof_matches`` on the left side's distinct (keys, time);
+    a NULL key never matches and unmatched rows get a NULL struct.
+    """
+    key_ok = F.lit(True)
+    for k in keys:
+        key_ok = key_ok & F.col(k).isNotNull()
+    matched = asof_matches(left.where(key_ok), right, keys, left_time, right_time, right_cols, direction, match_alias)
+    renamed = matched.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(left_time).alias("__k_t"), match_alias)
     cond = [F.col(k) == F.col(f"__k_{k}") for k in keys] + [F.col(left_time) == F.col("__k_t")]
-    joined = left.join(matched, cond, "left")
+    joined = left.join(renamed, cond, "left")
     return joined.drop(*[f"__k_{k}" for k in keys], "__k_t")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapselab.operators.asof import asof_join, latest_per_key
+from lapselab.operators.asof import asof_join, asof_matches, latest_per_key
 from lapselab.sources.schemas import (
     ALL_FEATURES,
     NUMERIC_FEATURES,
@@ -109,9 +109,25 @@ def wide_from_maps(df: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def enrich(left: DataFrame, policy: DataFrame, person: DataFrame, time_col: str | None) -> DataFrame:
-    """Adds ``pol`` and ``per`` structs: as of ``time_col``, or the latest rows when None."""
+    """Adds ``pol`` and ``per`` structs: as of ``time_col``, or the latest rows when None.
+
+    As of a date, both views are matched on the distinct (customer, policy, date)
+    probes of the left side, the two matches are combined on the probes, and the
+    left rows are joined to them once; a NULL customer matches neither view.
+    """
     if time_col is None:
         with_policy = attach_latest(left, policy, POLICY_VIEW_KEYS, list(POLICY_FEATURES), "pol")
         return attach_latest(with_policy, person, PERSON_VIEW_KEYS, list(PERSON_FEATURES), "per")
-    with_policy = attach_as_of(left, policy, POLICY_VIEW_KEYS, time_col, list(POLICY_FEATURES), "pol")
-    return attach_as_of(with_policy, person, PERSON_VIEW_KEYS, time_col, list(PERSON_FEATURES), "per")
+    probes = left.where(F.col("customer_id").isNotNull()).select("customer_id", "policy_id", time_col)
+    pol = asof_matches(probes, policy, POLICY_VIEW_KEYS, time_col, "feature_date", list(POLICY_FEATURES), "backward", "pol")
+    per = asof_matches(probes, person, PERSON_VIEW_KEYS, time_col, "feature_date", list(PERSON_FEATURES), "backward", "per")
+    both = pol.join(per, ["customer_id", time_col], "left").select(
+        F.col("customer_id").alias("__m_customer"), F.col("policy_id").alias("__m_policy"),
+        F.col(time_col).alias("__m_t"), "pol", "per",
+    )
+    cond = [
+        F.col("customer_id") == F.col("__m_customer"),
+        F.col("policy_id").eqNullSafe(F.col("__m_policy")),
+        F.col(time_col) == F.col("__m_t"),
+    ]
+    return left.join(both, cond, "left").drop("__m_customer", "__m_policy", "__m_t")
