@@ -38,3 +38,20 @@ def test_approx_profile_within_bounds(spark, sf01):
         a = approx[c]
         assert (a.rows, a.missing, a.zeros, a.min, a.max) == (e.rows, e.missing, e.zeros, e.min, e.max)
         assert abs(a.distinct - e.distinct) <= 0.05 * e.distinct
+
+
+def test_approx_quartiles_are_values_within_one_percent_rank(spark, sf01):
+    from lapselab.plans.features import FeatureStore
+    from lapselab.sources.schemas import NUMERIC_FEATURES
+
+    approx = {r.column: r for r in profiles.approx_profile_columns(spark, sf01).collect()}
+    rows = FeatureStore(spark, sf01).cohort().select(*NUMERIC_FEATURES).collect()
+    for c in NUMERIC_FEATURES:
+        values = sorted(v for v in (r[c] for r in rows) if v is not None and v == v)
+        n = len(values)
+        for q, got in ((0.25, approx[c].p25), (0.5, approx[c].p50), (0.75, approx[c].p75)):
+            if n == 0:
+                assert got is None
+                continue
+            ranks = [i + 1 for i, x in enumerate(values) if x == got]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n

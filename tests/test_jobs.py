@@ -123,3 +123,34 @@ def test_training_sets_carry_features_unchanged(spark, sf01, ctx):
     )
     assert_same_rows(one.collect(), base.collect())
     assert stacked.groupBy("target_name").count().count() == 4
+
+
+def test_label_merge_twice_changes_nothing(spark, sf01):
+    from lapselab.session import new_workspace
+    from lapselab.sinks.merge import MonthPartitionedTable
+
+    old = labels.build_labels(spark, sf01, "202101")
+    table = MonthPartitionedTable(spark, new_workspace(spark, "label-merge-test"), intake.label_table_schema(old), "event_month")
+    table.overwrite(old.select("*", F.trunc("event_date", "month").alias("event_month")))
+    new = labels.build_labels(spark, sf01, "202105")
+    assert intake.upsert_labels(table, new)
+    once = table.read().collect()
+    assert intake.upsert_labels(table, new) == []
+    assert_same_rows(table.read().collect(), once)
+
+
+def test_request_quarantine_matches_a_plain_json_parse(spark, sf01):
+    import json
+
+    _, bad = intake.parsed_requests(spark, sf01)
+    got = {r.message_id for r in bad.collect()}
+    expected = set()
+    for r in spark.read.parquet(f"{sf01}/scoring_requests.parquet").select("message_id", "payload").collect():
+        try:
+            value = json.loads(r.payload)
+        except ValueError:
+            expected.add(r.message_id)
+            continue
+        if not isinstance(value, (list, dict)):
+            expected.add(r.message_id)
+    assert got == expected
