@@ -154,3 +154,32 @@ def test_request_quarantine_matches_a_plain_json_parse(spark, sf01):
         if not isinstance(value, (list, dict)):
             expected.add(r.message_id)
     assert got == expected
+
+
+def test_feature_importance_laws(spark, sf01):
+    rows = modeling.feature_importance(spark, sf01).collect()
+    by_target = {}
+    for r in rows:
+        by_target.setdefault(r.target_name, []).append(r)
+    assert len(by_target) == 4
+    for t, rs in by_target.items():
+        assert sorted(r.feature for r in rs) == sorted(ALL_FEATURES)
+        assert all(r.gain_share >= 0 for r in rs)
+        assert sum(r.gain_share for r in rs) == pytest.approx(1.0)
+        order = sorted(rs, key=lambda r: r.rank)
+        assert [r.rank for r in order] == list(range(1, 78))
+        for a, b in zip(order, order[1:]):
+            assert a.gain_share > b.gain_share or (
+                a.gain_share == b.gain_share and ALL_FEATURES.index(a.feature) < ALL_FEATURES.index(b.feature)
+            )
+
+
+def test_training_job_counts_follow_the_split(spark, sf01):
+    metrics_rows = {r.target: r for r in scoring.training_job(spark, sf01).collect()}
+    counts = {(r.target, r.split): r.rows for r in labels.split_counts(spark, sf01).collect()}
+    for t, r in metrics_rows.items():
+        assert (r.n_train, r.n_validate, r.n_test) == (
+            counts.get((t, "TRAIN"), 0), counts.get((t, "VALIDATE"), 0), counts.get((t, "TEST"), 0)
+        )
+        assert r.test_auc is None or 0.0 <= r.test_auc <= 1.0
+        assert (r.model_version, r.cutoff) == ("0.1.0", 0.5)
