@@ -17,9 +17,11 @@ from lapselab.session import new_workspace, shared_dir
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 # Documents are handled in chunks of about so many bytes of text.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Anchors that were first met within so many bytes of each other share a route.
-ROUTE_BYTES = 512
+ROUTE_BYTES = 128
+# Longer stretches of text around anchors are cut, with an overlap that no match exceeds.
+LONGEST = 320
 # Anchors are searched for in stretches of so many bytes, which stay in a processor's cache.
 STRETCH = 1 << 17
 NOBODY = np.iinfo(np.int64).max
@@ -86,29 +88,42 @@ def pieces(
     new[1:] = (np.diff(doc) != 0) | (np.diff(routes) != 0) | (start[1:] > stop[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(places))[: len(first)] - 1
+    start, stop, doc = start[first], stop[last], doc[first]
+    step = LONGEST - match + 1
+    cuts = np.maximum(-(-(stop - start - match + 1) // step), 1)
+    nth = np.arange(int(cuts.sum())) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+    start, stop, doc, routes = (np.repeat(x, cuts) for x in (start, stop, doc, routes[first]))
+    start = start + nth * step
+    stop = np.minimum(start + LONGEST, stop)
     numbers: dict[tuple[int, bytes], int] = {}
     of = [
         numbers.setdefault((route, text[a:b]), len(numbers))
-        for route, a, b in zip(routes[first].tolist(), start[first].tolist(), stop[last].tolist())
+        for route, a, b in zip(routes.tolist(), start.tolist(), stop.tolist())
     ]
-    return list(numbers), np.array(of, np.int64), start[first], doc[first]
+    return list(numbers), np.array(of, np.int64), start, doc
 
 
-def earliest_holders(routes: np.ndarray, texts: list[bytes], owners: np.ndarray, match: int) -> list[np.ndarray]:
-    """For each place of each text, the smallest owner of the ``match`` bytes from there on."""
+def earliest_holders(
+    routes: np.ndarray, texts: list[bytes], first: np.ndarray, last: np.ndarray, match: int
+) -> list[np.ndarray]:
+    """For each place of each text, the earliest document with the ``match`` bytes from there on.
+
+    ``first`` and ``last`` are the documents at either end of those that hold a text.
+    """
     numbers: dict[tuple[int, bytes], int] = {}
     of = np.array([numbers.setdefault(x, len(numbers)) for x in zip(routes.tolist(), texts)], np.int64)
-    least = np.full(len(numbers), NOBODY)
-    np.minimum.at(least, of, owners)
-    distinct = list(numbers)
-    route = np.array([r for r, _ in distinct], np.int64)
-    # A text that is the only one on its route has no other to be matched with.
-    _, back, count = np.unique(route, return_inverse=True, return_counts=True)
-    several = np.flatnonzero(count[back] > 1)
-    holders = [np.full(max(len(t) - match + 1, 0), o) for (_, t), o in zip(distinct, least.tolist())]
+    owner, distinct = np.full(len(numbers), NOBODY), list(numbers)
+    np.minimum.at(owner, of, first)
+    # A route with a single text, or a single document, has nothing to be matched.
+    _, route, count = np.unique(np.array([r for r, _ in distinct], np.int64), return_inverse=True, return_counts=True)
+    low, high = np.full(len(count), NOBODY), np.full(len(count), -NOBODY)
+    np.minimum.at(low, route[of], first)
+    np.maximum.at(high, route[of], last)
+    several = np.flatnonzero((count > 1)[route] & (low < high)[route])
+    holders = [np.full(max(len(t) - match + 1, 0), o) for (_, t), o in zip(distinct, owner.tolist())]
     if several.size:
         chosen = [distinct[i][1] for i in several.tolist()]
-        found = RunIndex(chosen, least[several], match).earliest(chosen, NOBODY)
+        found = RunIndex(chosen, owner[several], match).earliest(chosen, NOBODY)
         at = 0
         for i, text in zip(several.tolist(), chosen):
             holders[i] = found[at : at + len(holders[i])]
@@ -203,7 +218,7 @@ def unrepeated(documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_i
         if chunk.empty or shared.empty:
             return pd.DataFrame(columns=columns)
         _, _, _, keys, (distinct, of, _, doc) = chunk_pieces(chunk, shared)
-        first, last = np.full(len(distinct), NOBODY), np.zeros(len(distinct), np.int64)
+        first, last = np.full(len(distinct), NOBODY), np.full(len(distinct), -NOBODY)
         np.minimum.at(first, of, keys[doc])
         np.maximum.at(last, of, keys[doc])
         routes = np.array([r for r, _ in distinct], np.int64)
@@ -223,7 +238,7 @@ def unrepeated(documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_i
         routes, first, last = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("routes", "first", "last"))
         whole, stops = b"".join(rows["texts"]), np.cumsum(sizes)
         texts = [whole[b - n : b] for b, n in zip(stops.tolist(), sizes.tolist())]
-        holders = earliest_holders(routes, texts, first, match)
+        holders = earliest_holders(routes, texts, first, last, match)
         counts = np.fromiter(map(len, holders), np.int64, len(holders))
         holder = np.concatenate(holders)
         piece = np.repeat(np.arange(len(holders)), counts)

@@ -20,7 +20,7 @@ class RunIndex:
         ends = np.cumsum(sizes) - 1
         letters[ends] = 0  # closes a text and sorts before every byte
         self.letters = np.concatenate([letters, np.zeros(depth, np.int16)])
-        left = np.repeat(ends, sizes) - np.arange(len(letters))  # bytes from here to the text's end
+        left = np.repeat(ends, sizes).astype(np.int32) - np.arange(len(letters), dtype=np.int32)  # bytes from here to the text's end
 
         rows, same = self._sort_suffixes(left)
         before = np.where(rows > 0, self.letters[rows - 1], 0)
@@ -42,34 +42,45 @@ class RunIndex:
     def _sort_suffixes(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Text positions in suffix order, and whether each shares ``depth`` bytes with the one before."""
         n = len(left)
+        present = np.bincount(self.letters, minlength=257) > 0
+        present[0] = True
+        code = (np.cumsum(present) - 1)[self.letters]
+        bits = int(code.max()).bit_length()
+        span, half = min(63 // bits, self.depth), None
         key = np.zeros(n, np.int64)
-        for k in range(6):
-            key = (key << 9) | np.where(k < left, self.letters[k : k + n], 0)
-        order = np.argsort(key)
+        for k in range(span):  # as many letters as one number holds
+            key <<= bits
+            key |= code[k : k + n] * (k < left)
+        order = np.argsort(key).astype(np.int32)
         new_rank = np.diff(key[order], prepend=-1) != 0
-        at = np.arange(n)
+        del key
+        at = np.arange(n, dtype=np.int32)
         # A suffix ranks behind all that are smaller; equal ones share a rank.
-        rank = np.empty(n, np.int64)
+        rank = np.empty(n, np.int32)
         rank[order] = np.maximum.accumulate(at * new_rank) + 1
         active = order[~(new_rank & np.append(new_rank[1:], True))]
-        span, half = 6, None
         while len(active) and span < int(left.max()):
             if half is None and 2 * span >= self.depth:
                 half, step = rank.copy(), self.depth - span
             # Only suffixes that are not yet told apart are sorted by what follows.
             following = np.where(span < left[active], rank[np.minimum(active + span, n - 1)], 0)
-            both = (rank[active] << 32) | following
+            both = (rank[active].astype(np.int64) << 32) | following
             order = np.argsort(both)
             active, both = active[order], both[order]
             old = both >> 32
             new_rank, new_value = np.diff(old, prepend=-1) != 0, np.diff(both, prepend=-1) != 0
-            at = np.arange(len(active))
+            at = np.arange(len(active), dtype=np.int32)
             rank[active] = old + np.maximum.accumulate(at * new_value) - np.maximum.accumulate(at * new_rank)
             active = active[~(new_value & np.append(new_value[1:], True))]
             span *= 2
         if half is None:
             half, step = rank, 0
-        rows = np.argsort(rank, kind="stable")  # equal suffixes in order of their texts
+        rows = np.empty(n, np.int64)
+        rows[rank - 1] = np.arange(n)
+        active = np.sort(active)  # what is equal up to the end comes in order of the texts
+        active = active[np.argsort(rank[active], kind="stable")]
+        at, new_rank = np.arange(len(active)), np.diff(rank[active], prepend=-1) != 0
+        rows[rank[active] - 1 + at - np.maximum.accumulate(at * new_rank)] = active
         follow = half[np.minimum(rows + step, n - 1)]
         same = np.zeros(n, bool)
         same[1:] = (np.diff(half[rows]) == 0) & (np.diff(follow) == 0)
