@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselab.llm.tables import read
+from lapselab.llm.tables import read, sampled
 
 # Symbols are letters folded into 255 classes, and 0 for all else.  Trigrams of symbols thus
 # have 24 bits, which bounds a model at 2**24 entries for each language.
@@ -140,7 +140,7 @@ class LanguageModel:
 def fit(labelled: DataFrame, lang: str = "lang", text: str = "text", calibration_rows: int = 5000) -> LanguageModel | None:
     """Count trigrams over all labelled rows and fit one model for each language.
 
-    Scores are calibrated on ``calibration_rows`` of them, the first by a hash of the text.
+    Scores are calibrated on about ``calibration_rows`` of them, drawn at random.
     Rows without text or language are left out.  None if no row has a letter.
     """
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
@@ -158,7 +158,7 @@ def fit(labelled: DataFrame, lang: str = "lang", text: str = "text", calibration
     if counts.empty:
         return None
     model = LanguageModel(counts)
-    sample = rows.where(F.col("lang").isin(model.languages)).orderBy(F.xxhash64("text")).limit(calibration_rows).toPandas()
+    sample = sampled(rows, calibration_rows).where(F.col("lang").isin(model.languages)).toPandas()
     model.calibrate(sample["text"].tolist(), sample["lang"].tolist())
     return model
 

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselab.llm.tables import read
+from lapselab.llm.quality import with_labels
+from lapselab.llm.tables import read, sampled
 
 SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -141,14 +142,14 @@ class LineField:
 
 
 def train(labelled: DataFrame, label: str = "quality", text: str = "text", sample_rows: int = 1000) -> LineField:
-    """Fit a field from documents with a 0/1 quality ``label``, at most ``sample_rows`` of them.
+    """Fit a field from documents with a 0/1 quality ``label``, about ``sample_rows`` of them.
 
     Lines of good documents are content.  In poor ones, a first fit without the chain tells
     which lines are boilerplate, and the chain is fitted on those labels.  Without rows all
     lines count as content.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows)
+    sample = sampled(rows, sample_rows)
 
     def represent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -203,5 +204,5 @@ def judge(documents: DataFrame, field: LineField, text: str = "text") -> DataFra
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts and whether its lines are mostly content."""
     documents = read(spark, sf_dir, "documents").select("doc_id", "text")
-    field = train(documents.join(read(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id"))
+    field = train(with_labels(documents, read(spark, sf_dir, "labels")))
     return judge(documents.select("doc_id", "text"), field).drop("text")

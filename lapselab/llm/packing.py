@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapselab.llm.tables import numbered, read, slice_of, stored
 
 # Words whose ids a Python worker remembers; beyond it, it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder:

@@ -12,13 +12,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselab.llm.tables import read
+from lapselab.llm.tables import read, sampled, stored
 
 # N-grams are hashed into so many bits, which bounds the model.
 BITS = 18
 # An n-gram of word shapes also counts as a feature of its own from these shares of a text on.
 LEVELS = (0.0, 1 / 32, 1 / 8, 1 / 3)
 THRESHOLD = 0.3
+# Labels of 12 bytes each that may be broadcast.
+BROADCAST_LABELS = 2_000_000
 
 
 class WordShapes:
@@ -33,7 +35,7 @@ class WordShapes:
         for c in range(256)
     )
     RUNS = re.compile(rb"(.)\1+", re.DOTALL)
-    REMEMBERED = 1_000_000
+    REMEMBERED = 200_000
 
     def __init__(self) -> None:
         self.known: dict[bytes, int] = {}
@@ -129,36 +131,37 @@ class NaiveBayesSvm:
 
 
 def train(
-    labelled: DataFrame, label: str = "quality", text: str = "text", sample_rows: int = 20_000
+    labelled: DataFrame, label: str = "quality", text: str = "text", sample_rows: int = 10_000
 ) -> NaiveBayesSvm | None:
     """Fit a model on rows with a 0/1 ``label``.
 
-    Log-count ratios cover all rows.  The vectors are fitted on at most ``sample_rows`` of
-    them, the first by a hash of the text, a fifth of which calibrates the scores.  Rows
+    Log-count ratios cover all rows.  The vectors are fitted on about ``sample_rows`` of
+    them, drawn at random, a fifth of which calibrates the scores.  Rows
     without label or text are left out.  None without rows of both labels.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
 
+    def represent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"slots": [features(t).astype("<i4").tobytes() for t in batch["text"]], "label": batch["label"]})
+
+    known = stored(rows.mapInPandas(represent, "slots binary, label int"), "labelled-features")
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
-            for value, kind in zip(batch["text"], batch["label"]):
-                n[int(kind > 0), features(value)] += 1
+            for kind, found in batch.groupby(batch["label"] > 0)["slots"]:
+                n[int(kind)] += np.bincount(np.frombuffer(b"".join(found), "<i4"), minlength=1 << BITS)
         slots = np.flatnonzero(n.any(axis=0))
         yield pd.DataFrame({"slot": slots, "zeros": n[0, slots], "ones": n[1, slots]})
 
-    counts = rows.mapInPandas(count, "slot long, zeros long, ones long").groupBy("slot")
+    counts = known.mapInPandas(count, "slot long, zeros long, ones long").groupBy("slot")
     counts = counts.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toPandas()  # 2**BITS rows at most
     n = np.ones((2, 1 << BITS))
     n[:, counts["slot"].to_numpy(np.int64)] += counts[["zeros", "ones"]].to_numpy(float).T
     shares = n / n.sum(axis=1, keepdims=True)
 
-    def represent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"slots": [features(t).astype("<i4").tobytes() for t in batch["text"]], "label": batch["label"]})
-
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).mapInPandas(represent, "slots binary, label int")
-    sample = sample.toPandas()
+    sample = sampled(known, sample_rows).toPandas()
     labels = (sample["label"].to_numpy() > 0).astype(int)
     if len(set(labels)) < 2:
         return None
@@ -189,9 +192,20 @@ def score(documents: DataFrame, model: NaiveBayesSvm | None, text: str = "text")
     return documents.select(*kept, F.col(text).alias("__text")).mapInPandas(add, schema)
 
 
+def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents that have a quality label, with it.
+
+    Up to BROADCAST_LABELS labels are sent to every executor, which spares a shuffle of the
+    texts.  More of them are joined by a shuffle.
+    """
+    labels = labels.select("doc_id", "quality")
+    few = labels.count() <= BROADCAST_LABELS
+    return documents.join(F.broadcast(labels) if few else labels, "doc_id")
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with a quality label, but for one document in five, kept for measuring."""
-    return documents.join(labels.select("doc_id", "quality"), "doc_id").where(~held_out())
+    return with_labels(documents.where(~held_out()), labels)
 
 
 def held_out() -> F.Column:

@@ -51,3 +51,8 @@ def numbered(df: DataFrame, group: list[str], within: str, order: list[str], to:
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.join(starts, keys).withColumn(to, F.col("_start") + place - 1).drop("_start")
+
+
+def sampled(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows, drawn evenly and repeatably; all if there are no more."""
+    return df.sample(min(1.0, rows / max(df.count(), 1)), seed=0)
