@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Per-(partition, group) totals are broadcast when there are at most this many.
-MAX_BROADCAST_OFFSETS = 1_000_000
+from lapselab.session import new_workspace
+from lapselab.sinks.tables import write_table
 
 
 def running_total(df: DataFrame, groups: list[str], order: list, value: F.Column, name: str) -> DataFrame:
@@ -17,21 +16,22 @@ def running_total(df: DataFrame, groups: list[str], order: list, value: F.Column
     are range-partitioned on (groups, order), so a large group spans several
     partitions; each partition's group totals give the offsets of the later
     partitions, and the running sum inside a partition is a window over that
-    partition's slice only.  Rows with equal (groups, order) keys should be
+    partition's slice only.  The partitioned rows are stored before both steps read
+    them: computed twice, they could be cut at different places.  Rows with equal (groups, order) keys should be
     unique, or their order among themselves is arbitrary.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = df.withColumn("__v", value).repartitionByRange(n, *groups, *order).withColumn("__pid", F.spark_partition_id())
+    cut = df.withColumn("__v", value).repartitionByRange(n, *groups, *order).withColumn("__pid", F.spark_partition_id())
+    parts = write_table(cut, new_workspace(spark, "running-total"))
     totals = parts.groupBy("__pid", *groups).agg(F.sum("__v").alias("__part"))
     before = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", *groups, F.coalesce(F.sum("__part").over(before), F.lit(0)).alias("__offset"))
-    small = offsets.limit(MAX_BROADCAST_OFFSETS + 1).count() <= MAX_BROADCAST_OFFSETS
-    offsets = F.broadcast(offsets) if small else offsets
     local = Window.partitionBy("__pid", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     with_local = parts.withColumn("__local", F.sum("__v").over(local))
-    joined = with_local.join(offsets, ["__pid", *groups])
-    return joined.withColumn(name, F.col("__offset") + F.col("__local")).drop("__v", "__pid", "__part", "__offset", "__local")
+    same = [with_local[c].eqNullSafe(offsets[c]) for c in ["__pid", *groups]]
+    total = (F.col("__offset") + F.col("__local")).alias(name)
+    return with_local.join(offsets, same).select(*[with_local[c] for c in df.columns], total)
 
 
 def grouped_auc(df: DataFrame, groups: list[str], label: str, score: str) -> DataFrame:

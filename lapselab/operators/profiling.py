@@ -187,12 +187,18 @@ def target_rates(rows: DataFrame, numeric: list[str], strings: list[str], target
 
 
 def associations(rows: DataFrame, numeric: list[str], strings: list[str], target: str) -> DataFrame:
-    """Pearson correlation for numbers (non-missing rows), correlation ratio for strings."""
+    """Pearson correlation for numbers (non-missing rows), correlation ratio for strings.
+
+    One row per feature; the value is NULL for a feature without values or with a single one.
+    """
     y = F.col(target).cast("double")
-    nums = long_numeric(rows, numeric, [target]).where(~is_missing(F.col("v"), True))
-    pearson = nums.groupBy(F.col("column").alias("feature")).agg(
-        F.count(F.lit(1)).alias("n"), F.corr("v", y).alias("r")
-    ).select("feature", F.lit("pearson").alias("measure"), F.when(F.col("n") >= 2, F.col("r")).alias("value"))
+    there = ~is_missing(F.col("v"), True)
+    x, known_y = F.when(there, F.col("v")), F.when(there, y)
+    spread = F.stddev_pop(x) * F.stddev_pop(known_y)
+    pearson = long_numeric(rows, numeric, [target]).groupBy(F.col("column").alias("feature")).agg(
+        F.lit("pearson").alias("measure"),
+        F.when(F.count(x) >= 2, F.try_divide(F.covar_pop(x, known_y), spread)).alias("value"),
+    )
     strs = long_strings(rows, strings, [target])
     per_cat = strs.groupBy("column", "v").agg(F.count(F.lit(1)).alias("k"), F.avg(y).alias("m"))
     overall = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("mu"), F.var_pop(y).alias("var")).collect()[0]

@@ -26,6 +26,7 @@ from lapselab.plans.labels import with_split
 from lapselab.session import new_workspace, path_exists, path_fingerprint, shared_dir
 from lapselab.sinks.tables import write_table
 from lapselab.sources.schemas import ALL_FEATURES, STRING_FEATURES
+from lapselab.sources.tables import table_path
 
 TRAIN_COLUMNS = ["split", "target", "event_date", "customer_id", "policy_id"]
 
@@ -41,6 +42,7 @@ class Training:
         self.workspace = new_workspace(spark, "training")
         self._sets: dict[str, DataFrame] = {}
         self._models: dict[str, ml.FamilyModel] = {}
+        self._fitted: dict[str, ml.FamilyModel] = {}
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -66,11 +68,8 @@ class Training:
     def model_root(self) -> str:
         """Model store of this data folder, its content and the configuration, under the shared folder."""
         from lapselab import __version__
-        from lapselab.sources.tables import table_path
 
-        inputs = [path_fingerprint(self.spark, table_path(self.root, t))
-                  for t in ("products", "policy_snapshots", "policy_features", "person_features")]
-        key = repr((__version__, self.root, inputs, self.cfg))
+        key = repr((__version__, self.root, input_state(self.spark, self.root), self.cfg))
         digest = hashlib.sha1(key.encode()).hexdigest()[:16]
         return os.path.join(shared_dir(self.spark), "lapselab", "models", digest)
 
@@ -81,23 +80,42 @@ class Training:
         """The fitted bundle of ``target``: loaded from the model store, or fitted and stored."""
         if target not in self._models:
             path = self.model_path(target)
-            if path_exists(self.spark, os.path.join(path, "metadata")):
-                self._models[target] = ml.load_family_model(path, target)
-            else:
-                fitted = ml.fit_family_model(self.training_set(target), target, self.cfg)
-                fitted.pipeline.write().overwrite().save(path)
-                self._models[target] = ml.load_family_model(path, target)
+            if not path_exists(self.spark, os.path.join(f"{path}.complete", "_SUCCESS")):
+                self.fit(target)
+            self._models[target] = ml.load_family_model(path, target)
         return self._models[target]
 
+    def fit(self, target: str) -> ml.FamilyModel:
+        """Fits ``target`` anew and stores the bundle; a marker written last says that it is whole."""
+        path = self.model_path(target)
+        fitted = ml.fit_family_model(self.training_set(target), target, self.cfg)
+        fitted.pipeline.write().overwrite().save(path)
+        done = self.spark.createDataFrame([(self.cfg.model_version,)], "version string")
+        done.write.mode("overwrite").parquet(f"{path}.complete")
+        self._fitted[target] = fitted
+        self._models.pop(target, None)
+        return fitted
+
+    def fitted(self, target: str) -> ml.FamilyModel:
+        """The bundle as fitted in this session, never a reloaded one."""
+        return self._fitted[target] if target in self._fitted else self.fit(target)
+
     def models(self) -> dict[str, ml.FamilyModel]:
         return {t: self.model(t) for t in self.cfg.targets}
 
 
-_CONTEXTS: dict[tuple[str, str], Training] = {}
+def input_state(spark: SparkSession, root: str) -> tuple:
+    """Sizes and modification times of the tables that training reads."""
+    names = ("products", "policy_snapshots", "policy_features", "person_features")
+    return tuple(path_fingerprint(spark, table_path(root, t)) for t in names)
+
+
+_CONTEXTS: dict[tuple, Training] = {}
 
 
 def training_context(spark: SparkSession, root: str) -> Training:
-    key = (spark.sparkContext.applicationId, root)
+    """The session's context for ``root``; changed input tables get a new one."""
+    key = (spark.sparkContext.applicationId, root, input_state(spark, root))
     if key not in _CONTEXTS:
         _CONTEXTS[key] = Training(spark, root)
     return _CONTEXTS[key]

@@ -66,6 +66,18 @@ def feature_drift_psi(spark: SparkSession, root: str) -> DataFrame:
     return profiling.psi(train, actual, NUM, STR)
 
 
+def training_report(rows: DataFrame) -> dict[str, DataFrame]:
+    """The tables that describe a training set: its columns, TRAIN against TEST, and the target."""
+    train, test = rows.where(F.col("split") == "TRAIN"), rows.where(F.col("split") == "TEST")
+    return {
+        "columns": profiling.profile_columns(rows, NUM, STR),
+        "distributions": profiling.distributions(rows, NUM, STR),
+        "compare": profiling.compare(train, test, NUM, STR),
+        "target": profiling.target_rates(train, NUM, STR, "target"),
+        "associations": profiling.associations(train, NUM, STR, "target"),
+    }
+
+
 def store_reports(spark: SparkSession, parts: dict[str, DataFrame], location: str) -> DataFrame:
     """Writes each report table under ``location`` and returns (part, rows)."""
     out = []
@@ -95,18 +107,12 @@ def profile_report(spark: SparkSession, root: str) -> DataFrame:
     results = []
     for t in ctx.cfg.targets:
         rows = ctx.training_set(t)
-        train, test = rows.where(F.col("split") == "TRAIN"), rows.where(F.col("split") == "TEST")
         due = scoring.where(F.col(t) == 1).select(
             F.lit("SCORE").alias("split"), F.lit(None).cast("long").alias("target"),
             "event_date", "customer_id", "policy_id", *NUM, *STR,
         )
         pre = ml.preprocessed_features(ctx.model(t).preprocessing, due)
-        parts = {
-            "columns": profiling.profile_columns(rows, NUM, STR),
-            "distributions": profiling.distributions(rows, NUM, STR),
-            "compare": profiling.compare(train, test, NUM, STR),
-            "target": profiling.target_rates(train, NUM, STR, "target"),
-            "associations": profiling.associations(train, NUM, STR, "target"),
+        parts = training_report(rows) | {
             "scoring_raw": profiling.profile_columns(due, NUM, STR),
             "scoring_preprocessed": profiling.profile_columns(pre, NUM + STR, []),
         }

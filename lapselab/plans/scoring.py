@@ -13,6 +13,7 @@ from lapselab.functions.dates import timestamp_literal
 from lapselab.ml import training as ml
 from lapselab.operators import features as feat
 from lapselab.operators import metrics, profiling
+from lapselab.plans import profiles as reports
 from lapselab.plans.features import COHORT_KEYS, FeatureStore
 from lapselab.plans.intake import parsed_requests
 from lapselab.plans.modeling import training_context
@@ -84,7 +85,8 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     ctx = training_context(spark, root)
     store = new_workspace(spark, "model-bundles")
     parts = []
-    for t, model in ctx.models().items():
+    for t in ctx.cfg.targets:
+        model = ctx.fitted(t)
         path = os.path.join(store, t, ctx.cfg.model_version)
         model.pipeline.write().overwrite().save(path)
         reloaded = ml.load_family_model(path, t)
@@ -108,7 +110,7 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     importance = []
     for t in ctx.cfg.targets:
         data = ctx.training_set(t)
-        model = ctx.model(t)
+        model = ctx.fit(t)
         counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
         test = data.where(F.col("split") == "TEST")
         scored = model.score(test, keep=["target"])
@@ -117,6 +119,7 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
                      auc[0]["auc"] if auc else None, ctx.cfg.model_version, float(ctx.cfg.cutoff)))
         importance += [(t, n, s) for n, s in model.importance()]
         data.write.mode("overwrite").parquet(os.path.join(out_dir, "training_sets", t))
+        reports.store_reports(spark, reports.training_report(data), os.path.join(out_dir, "reports", t))
     result = spark.createDataFrame(
         rows, "target string, n_train bigint, n_validate bigint, n_test bigint, test_auc double, model_version string, cutoff double"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,9 @@ class MonthPartitionedTable:
         self.path = path
         self.schema = schema
         self.partition_col = partition_col
-        self._stage = 0
 
     def _staging(self) -> str:
-        self._stage += 1
-        return f"{self.path}.staging-{self._stage}"
+        return f"{self.path}.staging-{uuid.uuid4().hex}"
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -84,6 +83,11 @@ class MonthPartitionedTable:
             .partitionBy(self.partition_col)
             .parquet(self.path)
         )
+        # Dynamic overwrite leaves a month as it was if no row of it remains.
+        left = {r[0] for r in merged.select(self.partition_col).distinct().collect()}
+        for month in set(months) - left:
+            folder = f"{self.path}/{self.partition_col}={month}"
+            merged.drop(self.partition_col).limit(0).write.mode("overwrite").parquet(folder)
         return months
 
 
