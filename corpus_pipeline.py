@@ -14,6 +14,15 @@ from lapselab.llm import leaks, packing, quality, repeats, simhash
 from lapselab.llm.tables import read, stored
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose id is not among ``ids``.
+
+    The ids are stored first: Spark then knows their size before it plans the join, and
+    shuffles the texts only if the ids are too many to broadcast.
+    """
+    return docs.join(stored(ids, "dropped"), "doc_id", "left_anti")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train(quality.labelled_texts(docs, read(spark, sf_dir, "labels")))
@@ -21,28 +30,29 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates; those without an id stay."""
     groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_BITS)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return without(docs, others)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document holds.
 
-    A character of which only a part is left goes as well.  A document may end up empty.
+    A character of which only a part is left goes as well.  A document may end up empty, and
+    a null text comes back as an empty one.
     """
-    found = repeats.unrepeated(docs)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = found.where("n_removed > 0").select("doc_id", whole.alias("_text"))
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("_text", "text"))
-    return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = repeats.unrepeated(docs, whole_rows=True)
+    kept = F.col("kept").cast("string")
+    whole = F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit(""))
+    left = found.select("row.*", F.when(F.col("n_removed") > 0, whole).otherwise(kept).alias("text"))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     found = leaks.leaked_items(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return without(docs, found.select("doc_id").distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapselab.llm.run_index import RunIndex
 from lapselab.llm.tables import read, stored
@@ -25,6 +26,7 @@ LONGEST = 320
 # Anchors are searched for in stretches of so many bytes, which stay in a processor's cache.
 STRETCH = 1 << 17
 NOBODY = np.iinfo(np.int64).max
+RESULT = {"key": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
 
 
 def anchors(text: bytes, ends: np.ndarray, match: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,14 +137,17 @@ def packed(frame: dict[str, np.ndarray]) -> dict[str, bytes]:
     return {name: values.tobytes() for name, values in frame.items()}
 
 
-def unrepeated(documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def unrepeated(
+    documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_id", text: str = "text", whole_rows: bool = False
+) -> DataFrame:
     """Cut out every byte covered by a ``match``-byte string that also starts in an earlier document.
 
     Earlier means a smaller integer ``key``; rows with equal keys count as one document, and
     rows with a null key come last.  Strings are judged on the given texts, as UTF-8 bytes,
     and never reach across documents.  Returns ``key``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept``, the bytes that are left.  A null text
-    is an empty one.
+    is an empty one.  With ``whole_rows``, a struct ``row`` holds the other columns of each
+    document, which spares a join of the texts.
 
     1. Each document is reduced to its anchors, and equal anchors meet by hash.
     2. The stretches around anchors that occur twice are routed by where the anchor was first
@@ -158,6 +163,7 @@ def unrepeated(documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_i
     source = documents.select(
         F.coalesce(F.col(key).cast("long"), F.lit(int(NOBODY))).alias("key"),
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
+        *([F.struct(*[c for c in documents.columns if c != text]).alias("row")] if whole_rows else []),
     )
     size = source.agg(F.sum(F.length("text"))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
@@ -169,7 +175,8 @@ def unrepeated(documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_i
         .option("path", new_workspace(spark, "chunks"))
         .saveAsTable(name)
     )
-    table = spark.table(name)
+    rows = spark.table(name)
+    table = rows.select("chunk", "key", "text")
 
     def find_anchors(chunk: pd.DataFrame) -> pd.DataFrame:
         _, whole, ends = joined(chunk)
@@ -258,10 +265,8 @@ def unrepeated(documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_i
                 out.append({"chunk": int(chunk[x[0]])} | packed(spans | {"holders": holder[start[x]]}))
         return pd.DataFrame(out, columns=["chunk", "numbers", "from", "to", "holders"])
 
-    def cut(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        columns = ["key", "n_bytes", "n_removed", "n_spans", "kept"]
-        if chunk.empty:
-            return pd.DataFrame(columns=columns)
+    def cut(documents: pa.Table, found: pa.Table) -> pa.Table:
+        chunk, found = documents.select(["chunk", "key", "text"]).to_pandas(), found.to_pandas()
         shared, spans = found[found["routes"].notna()], found[found["holders"].notna()]
         order, whole, ends, keys, (distinct, of, at, doc) = chunk_pieces(chunk, shared)
         edges = np.zeros(len(whole) + 1, np.int32)
@@ -279,13 +284,15 @@ def unrepeated(documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_i
             np.add.at(edges, at[copy] + stop[span] + match, -1)
         gone = np.cumsum(edges[:-1]) > 0
         left = np.frombuffer(whole, np.uint8)
-        rows = []
+        results = []
         for k, a, b in zip(keys.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
             mask = gone[a:b]
             removed = int(np.count_nonzero(mask))
             runs = int(np.count_nonzero(mask[1:] & ~mask[:-1]) + mask[0]) if removed else 0
-            rows.append((k, b - a, removed, runs, left[a:b][~mask].tobytes() if removed else whole[a:b]))
-        return pd.DataFrame(rows, columns=columns)
+            results.append((k, b - a, removed, runs, left[a:b][~mask].tobytes() if removed else whole[a:b]))
+        columns = zip(RESULT.items(), zip(*results) if results else [[]] * len(RESULT))
+        out = pa.table({name: pa.array(values, kind) for (name, kind), values in columns})
+        return out.append_column("row", documents["row"].take(order)) if whole_rows else out
 
     met = table.groupBy("chunk").applyInPandas(find_anchors, "part long, chunk long, hashes binary, places binary")
     shared = stored(met.groupBy("part").applyInPandas(find_shared, "chunk long, places binary, routes binary"), "shared-anchors")
@@ -298,9 +305,10 @@ def unrepeated(documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_i
         "holders",
     )
     found = shared.unionByName(holders, allowMissingColumns=True)
-    result = table.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInPandas(
-        cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    schema = StructType.fromDDL("key long, n_bytes long, n_removed long, n_spans long, kept binary")
+    if whole_rows:
+        schema = schema.add(rows.schema["row"])
+    result = rows.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(cut, schema)
     return result.withColumn("key", F.nullif("key", F.lit(int(NOBODY)))).withColumnRenamed("key", key)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from lapselab.llm import chats, languages, leaks, line_rules, packing, quality, repeats, shards, simhash, urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
@@ -55,6 +56,27 @@ def test_repeated_passages_equal_brute_force(documents, rows, monkeypatch):
     assert got == want
 
 
+def test_rows_travel_with_their_texts(documents, rows):
+    out = repeats.unrepeated(documents.unionAll(documents), whole_rows=True).collect()
+    assert all(r.doc_id == r.row.doc_id for r in out)
+    given = [(k, lang, source, score) for k, _, lang, source, score in rows] * 2
+    assert sorted(map(str, given)) == sorted(str(tuple(r.row)) for r in out)
+
+
+def test_pipeline_stages_keep_clean_rows(spark, data_dir):
+    # Made-up documents: two near copies, a passage seen before, and rows without text or id.
+    long = [prose(i, 80) for i in range(4)]
+    texts = [(1, long[0]), (2, long[0]), (3, long[1]), (4, f"{long[1]} {long[2]}"), (5, None), (None, long[3])]
+    docs = spark.createDataFrame([(k, t, "en", "a", len(t or "")) for k, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    root = os.path.join(data_dir, "sf0.001")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, root)
+    assert {r.doc_id for r in kept.collect()} == {1, 3, 4, 5, None}
+    cut = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, kept, root).collect()}
+    assert cut[1].text == long[0] and cut[3].text == long[1] and cut[None].text == long[3]
+    assert cut[4].text.strip() == long[2] and cut[4].n_chars == len(cut[4].text) and cut[5].text == ""
+    assert corpus_pipeline.drop_benchmark_leaks(spark, kept, root).count() == 5
+
+
 def test_simhash_groups_equal_brute_force(documents, rows):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
