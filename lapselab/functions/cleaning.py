@@ -41,20 +41,3 @@ def clean_wide(df: DataFrame, cfg: ChurnConfig = DEFAULT, district: str = "distr
         else:
             out.append(F.col(c))
     return df.select(*out)
-
-
-def clean_maps(df: DataFrame, cfg: ChurnConfig = DEFAULT) -> DataFrame:
-    """The same rules on ``num_features`` / ``str_features`` map columns."""
-    prefix = cfg.zero_fill_prefix
-    names = list(cfg.zero_fill_names)
-
-    def num(k: Column, v: Column) -> Column:
-        hit = k.startswith(prefix) | k.isin(names)
-        return F.when(hit & (v.isNull() | F.isnan(v)), F.lit(0.0)).otherwise(v)
-
-    def text(k: Column, v: Column) -> Column:
-        return F.when(k == F.lit("district"), clean_district(v, cfg)).otherwise(v)
-
-    return df.withColumn("num_features", F.transform_values("num_features", num)).withColumn(
-        "str_features", F.transform_values("str_features", text)
-    )

@@ -42,6 +42,11 @@ def preprocessing_stages(cfg: ChurnConfig = DEFAULT) -> list:
     ]
 
 
+def fit_preprocessing(training_set: DataFrame, cfg: ChurnConfig = DEFAULT) -> PipelineModel:
+    """The preprocessing alone, fitted on the TRAIN rows."""
+    return Pipeline(stages=preprocessing_stages(cfg)).fit(training_set.where(F.col("split") == "TRAIN"))
+
+
 def assembler_stages() -> list:
     """Missing numbers to a far-off stand-in, then one vector of 70 numbers and 7 indices."""
     return [
@@ -140,7 +145,7 @@ class FamilyModel:
 def fit_family_model(train: DataFrame, target: str, cfg: ChurnConfig = DEFAULT) -> FamilyModel:
     """Fits preprocessing and trees on TRAIN rows (``target`` holds the 0/1 label)."""
     rows = train.where(F.col("split") == "TRAIN")
-    pre = Pipeline(stages=preprocessing_stages(cfg)).fit(rows)
+    pre = fit_preprocessing(train, cfg)
     indexer: StringIndexerModel = pre.stages[-1]
     widest = max((len(labels) for labels in indexer.labelsArray), default=0)
     params = dict(cfg.gbt)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +32,19 @@ def resolve_versions(df: DataFrame, keys: list[str], version_col: str, value_col
     )
 
 
-def policy_view(policy_features: DataFrame) -> DataFrame:
+def policy_view(policy_features: DataFrame, cols: Sequence[str] = POLICY_FEATURES) -> DataFrame:
     """Resolved policy view: non-NULL keys, one row per (policy, customer, feature_date)."""
     keyed = policy_features.where(F.col("policy_id").isNotNull() & F.col("customer_id").isNotNull())
-    return resolve_versions(
-        keyed, ["policy_id", "customer_id", "feature_date"], "computed_at", list(POLICY_FEATURES)
-    )
+    return resolve_versions(keyed, ["policy_id", "customer_id", "feature_date"], "computed_at", list(cols))
 
 
-def person_view(person_features: DataFrame) -> DataFrame:
+def person_view(person_features: DataFrame, cols: Sequence[str] = PERSON_FEATURES) -> DataFrame:
     """Resolved person view: one row per (customer, feature_date), latest ingestion."""
     return resolve_versions(
         person_features.where(F.col("customer_id").isNotNull()),
         ["customer_id", "feature_date"],
         "ingested_at",
-        list(PERSON_FEATURES),
+        list(cols),
     )
 
 
@@ -70,14 +70,13 @@ def named_map(names: tuple[str, ...] | list[str], value: callable) -> Column:
 
 
 def flatten(df: DataFrame) -> DataFrame:
-    """Expands the ``pol`` and ``per`` structs into feature dates and the 77 feature columns."""
+    """Expands the ``pol`` and ``per`` structs, where present, into feature dates and feature columns."""
     base = [c for c in df.columns if c not in ("pol", "per")]
+    views = {alias: name for alias, name in (("pol", "policy"), ("per", "person")) if alias in df.columns}
     return df.select(
         *base,
-        F.col("pol.feature_date").alias("policy_feature_date"),
-        F.col("per.feature_date").alias("person_feature_date"),
-        *[F.col(f"pol.{n}").alias(n) for n in POLICY_FEATURES],
-        *[F.col(f"per.{n}").alias(n) for n in PERSON_FEATURES],
+        *[F.col(f"{alias}.feature_date").alias(f"{name}_feature_date") for alias, name in views.items()],
+        *[F.col(f"{alias}.{n}").alias(n) for alias in views for n in df.schema[alias].dataType.names if n != "feature_date"],
     )
 
 
@@ -100,27 +99,40 @@ def to_maps(df: DataFrame, keep: list[str], num_name: str = "num_features", str_
     return df.select(*keep, num_features().alias(num_name), str_features().alias(str_name))
 
 
-def wide_from_maps(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Inverse of ``to_maps``: one column per feature, in feature order."""
-    def value(n: str) -> Column:
-        return F.col("str_features")[n] if n in STRING_FEATURES else F.col("num_features")[n]
-
-    return df.select(*keep, *[value(n).alias(n) for n in ALL_FEATURES])
-
-
-def enrich(left: DataFrame, policy: DataFrame, person: DataFrame, time_col: str | None) -> DataFrame:
+def enrich(
+    left: DataFrame,
+    policy_features: DataFrame,
+    person_features: DataFrame,
+    time_col: str | None,
+    features: Sequence[str] = ALL_FEATURES,
+) -> DataFrame:
     """Adds ``pol`` and ``per`` structs: as of ``time_col``, or the latest rows when None.
 
+    Only the columns of ``features`` are read, and a view without any of them is left out.
+    An unknown name is an error.
+
     As of a date, both views are matched on the distinct (customer, policy, date)
     probes of the left side, the two matches are combined on the probes, and the
     left rows are joined to them once; a NULL customer matches neither view.
     """
-    if time_col is None:
-        with_policy = attach_latest(left, policy, POLICY_VIEW_KEYS, list(POLICY_FEATURES), "pol")
-        return attach_latest(with_policy, person, PERSON_VIEW_KEYS, list(PERSON_FEATURES), "per")
+    if unknown := sorted(set(features).difference(ALL_FEATURES)):
+        raise ValueError(f"unknown features: {', '.join(unknown)}")
+    policy_cols = [n for n in POLICY_FEATURES if n in features]
+    person_cols = [n for n in PERSON_FEATURES if n in features]
+    policy, person = policy_view(policy_features, policy_cols), person_view(person_features, person_cols)
+    if time_col is None or not (policy_cols and person_cols):
+        for view, keys, cols, alias in (
+            (policy, POLICY_VIEW_KEYS, policy_cols, "pol"),
+            (person, PERSON_VIEW_KEYS, person_cols, "per"),
+        ):
+            if cols and time_col is None:
+                left = attach_latest(left, view, keys, cols, alias)
+            elif cols:
+                left = attach_as_of(left, view, keys, time_col, cols, alias)
+        return left
     probes = left.where(F.col("customer_id").isNotNull()).select("customer_id", "policy_id", time_col)
-    pol = asof_matches(probes, policy, POLICY_VIEW_KEYS, time_col, "feature_date", list(POLICY_FEATURES), "backward", "pol")
-    per = asof_matches(probes, person, PERSON_VIEW_KEYS, time_col, "feature_date", list(PERSON_FEATURES), "backward", "per")
+    pol = asof_matches(probes, policy, POLICY_VIEW_KEYS, time_col, "feature_date", policy_cols, "backward", "pol")
+    per = asof_matches(probes, person, PERSON_VIEW_KEYS, time_col, "feature_date", person_cols, "backward", "per")
     both = pol.join(per, ["customer_id", time_col], "left").select(
         F.col("customer_id").alias("__m_customer"), F.col("policy_id").alias("__m_policy"),
         F.col(time_col).alias("__m_t"), "pol", "per",

@@ -11,9 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapselab.functions.scores import is_missing
+from lapselab.operators.metrics import running_total
 
 BINS = 10
 TOP = 10
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+PROFILE = [
+    "column", "kind", "rows", "missing", "distinct", "zeros", "min", "max", "mean", "stddev", *QUARTILES, "skewness", "kurtosis",
+]
 
 
 def long_numeric(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -30,10 +35,9 @@ def profile_columns(df: DataFrame, numeric: list[str], strings: list[str], exact
     """One row per column: counts, missing, distinct and, for numbers, moments and quartiles.
 
     exact=False uses HyperLogLog++ distinct counts and approximate quartiles with
-    rank error below 1/10,000 of the column's count.  Exact quartiles gather a
-    column's values in one task, so they suit bounded inputs (a scoring cohort, a
-    training set); the approximate form keeps fixed-size sketches per column and
-    is the one to use on very large tables.
+    rank error below 1/10,000 of the column's count.  Exact quartiles come from
+    running counts of each column's distinct values, spread over many tasks; the
+    approximate form keeps fixed-size sketches per column and needs no shuffle of values.
     """
     if not strings:
         return _numeric_profile(df, numeric, exact)
@@ -46,33 +50,35 @@ def _numeric_profile(df: DataFrame, numeric: list[str], exact: bool) -> DataFram
     nums = long_numeric(df, numeric)
     ok = ~is_missing(F.col("v"), True)
     val = F.when(ok, F.col("v"))
-    if exact:
-        distinct = F.count_distinct(val)
-        q = [
-            F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY v) FILTER (WHERE NOT (v IS NULL OR isnan(v)))")
-            for p in (0.25, 0.5, 0.75)
-        ]
-    else:
-        distinct = F.approx_count_distinct(val, 0.01)
-        approx = F.percentile_approx(val, [0.25, 0.5, 0.75], 10000)
-        q = [approx[i] for i in range(3)]
+    approx = F.percentile_approx(val, [0.25, 0.5, 0.75], 10000)
+    ranks = [F.approx_count_distinct(val, 0.01).alias("distinct"), *[approx[i].alias(q) for i, q in enumerate(QUARTILES)]]
     num_prof = nums.groupBy("column").agg(
         F.lit("double").alias("kind"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~ok).alias("missing"),
-        distinct.alias("distinct"),
         F.count_if(ok & (F.col("v") == 0)).alias("zeros"),
         F.min(val).alias("min"),
         F.max(val).alias("max"),
         F.avg(val).alias("mean"),
         F.stddev_samp(val).alias("stddev"),
-        q[0].alias("p25"),
-        q[1].alias("p50"),
-        q[2].alias("p75"),
         F.skewness(val).alias("skewness"),
         F.kurtosis(val).alias("kurtosis"),
+        *([] if exact else ranks),
+    )
+    if exact:
+        num_prof = num_prof.join(_exact_ranks(nums.where(ok)), "column", "left").fillna(0, ["distinct"])
+    return num_prof.select(*PROFILE)
+
+
+def _exact_ranks(values: DataFrame) -> DataFrame:
+    """Per column the number of distinct values and the quartiles: the first value that a quarter, a half ... reach."""
+    counts = values.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
+    reached = running_total(counts, ["column"], [F.col("v").asc()], F.col("n"), "reached")
+    total = values.groupBy("column").agg(F.count(F.lit(1)).alias("total"))
+    return reached.join(total, "column").groupBy("column").agg(
+        F.count(F.lit(1)).alias("distinct"),
+        *[F.min(F.when(F.col("reached") >= share * F.col("total"), F.col("v"))).alias(q) for q, share in QUARTILES.items()],
     )
-    return num_prof
 
 
 def _string_profile(df: DataFrame, strings: list[str], exact: bool) -> DataFrame:

@@ -8,19 +8,6 @@ from pyspark.sql import functions as F
 SNAPSHOT_ROW = ["period", "customer_id", "policy_id", "start_date", "product_code", "member_type"]
 
 
-def collapse_copies(snapshots: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per distinct ``keys`` (NULLs equal) with copies, load counts and times.
-
-    Grouping aggregates partially before the shuffle, so a row delivered many times
-    costs one row per input partition on the wire.
-    """
-    return snapshots.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("loaded_at").alias("first_loaded"),
-        F.max("loaded_at").alias("last_loaded"),
-    )
-
-
 def duplicate_rows(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows delivered more than once, with copies and distinct load times."""
     per_load = snapshots.groupBy(*SNAPSHOT_ROW, "loaded_at").agg(F.count(F.lit(1)).alias("n"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,19 +43,30 @@ class FeatureStore:
     def person_view(self) -> DataFrame:
         return feat.person_view(self.panel.tables.person_features)
 
-    def enrich(self, rows: DataFrame, time_col: str | None = "event_date") -> DataFrame:
-        """Rows with the 77 feature columns and both feature dates, as of ``time_col``."""
-        return feat.flatten(feat.enrich(rows, self.policy_view, self.person_view, time_col))
+    def enrich(
+        self, rows: DataFrame, time_col: str | None = "event_date", features: Sequence[str] = ALL_FEATURES
+    ) -> DataFrame:
+        """Rows with the chosen feature columns and the dates of their views, as of ``time_col``.
 
-    def labelled(self, run_month: dt.date = TRAINING_RUN_MONTH) -> DataFrame:
-        """Label table with both views attached as of each renewal date (wide form)."""
-        return self.enrich(self.panel.labels(run_month))
+        The rows are stored first, as the lookup reads them several times.
+        """
+        tables = self.panel.tables
+        stored = write_table(rows, new_workspace(self.panel.spark, "lookup-rows"))
+        return feat.flatten(feat.enrich(stored, tables.policy_features, tables.person_features, time_col, features))
+
+    def labelled(self, run_month: dt.date = TRAINING_RUN_MONTH, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+        """Label table with the chosen features as of each renewal date (wide form)."""
+        return self.enrich(self.panel.labels(run_month), features=features)
 
     def cohort(self, run_month: dt.date = SCORING_RUN_MONTH, run_time: dt.datetime = SCORING_RUN_TIME,
                latest: bool = False) -> DataFrame:
         """Scoring cohort with features as of the run month, or the latest rows."""
         return self.enrich(self.panel.cohort(run_month, run_time), None if latest else "event_date")
 
+    def stored_cohort(self, run_month: dt.date = SCORING_RUN_MONTH, run_time: dt.datetime = SCORING_RUN_TIME) -> DataFrame:
+        """The cohort with features, stored for jobs that read it more than once."""
+        return write_table(self.cohort(run_month, run_time), new_workspace(self.panel.spark, "cohort-features"))
+
 
 def feature_version_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Person feature history resolved to one version per customer and date."""
@@ -160,7 +172,7 @@ def _long_labels(wide: DataFrame) -> DataFrame:
 
 def churn_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate by socioeconomic level and zone of the holder, per family."""
-    wide = _long_labels(FeatureStore(spark, root).labelled())
+    wide = _long_labels(FeatureStore(spark, root).labelled(features=["socioeconomic_level", "zone_group"]))
     return (
         wide.groupBy("family", "socioeconomic_level", "zone_group")
         .agg(F.count(F.lit(1)).alias("renewals"), F.sum("churned").cast("long").alias("churned"))
@@ -181,7 +193,7 @@ def claim_band(c):
 
 def churn_by_claim_band(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate per family by band of billed claims as of the renewal date."""
-    wide = _long_labels(FeatureStore(spark, root).labelled())
+    wide = _long_labels(FeatureStore(spark, root).labelled(features=["amount_usd_billed"]))
     return (
         wide.groupBy("family", claim_band(F.col("amount_usd_billed")).alias("band"))
         .agg(F.count(F.lit(1)).alias("renewals"), F.sum("churned").cast("long").alias("churned"))

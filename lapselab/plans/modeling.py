@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from lapselab.config import DEFAULT, TRAINING_RUN_MONTH, ChurnConfig
 from lapselab.functions.scores import threshold_label
 from lapselab.ml import training as ml
-from lapselab.ml.stages import AlignTypes
 from lapselab.operators import features as feat
 from lapselab.operators import metrics
 from lapselab.plans.features import LABEL_KEYS, FeatureStore
@@ -138,11 +137,7 @@ def training_set_export(spark: SparkSession, root: str) -> DataFrame:
 def encode_categories(spark: SparkSession, root: str, target: str = "churn_network") -> DataFrame:
     """Category list learned on TRAIN rows of a training set after cleaning: (feature, value, index)."""
     ctx = training_context(spark, root)
-    from pyspark.ml import Pipeline
-
-    train = ctx.training_set(target).where(F.col("split") == "TRAIN")
-    pre = Pipeline(stages=ml.preprocessing_stages(ctx.cfg)).fit(train)
-    indexer = pre.stages[-1]
+    indexer = ml.fit_preprocessing(ctx.training_set(target), ctx.cfg).stages[-1]
     rows = []
     for name, labels in zip(STRING_FEATURES, indexer.labelsArray):
         rows += [(name, v, i, len(labels)) for i, v in enumerate(labels)]
@@ -152,8 +147,8 @@ def encode_categories(spark: SparkSession, root: str, target: str = "churn_netwo
 def fit_preprocessing(spark: SparkSession, root: str, target: str = "churn_network") -> DataFrame:
     """All rows of a training set after preprocessing fitted on its TRAIN rows."""
     ctx = training_context(spark, root)
-    model = ctx.model(target)
-    pre = ml.preprocessed_features(model.preprocessing, ctx.training_set(target))
+    rows = ctx.training_set(target)
+    pre = ml.preprocessed_features(ml.fit_preprocessing(rows, ctx.cfg), rows)
     return pre.select(*TRAIN_COLUMNS, feat.named_map(ALL_FEATURES, lambda n: F.col(n)).alias("features"))
 
 
@@ -162,9 +157,9 @@ def assemble_features(spark: SparkSession, root: str, target: str = "churn_netwo
     from pyspark.ml import PipelineModel
 
     ctx = training_context(spark, root)
-    model = ctx.model(target)
-    assemble = PipelineModel(stages=model.pipeline.stages[:-1])
-    return assemble.transform(ctx.training_set(target)).select(*TRAIN_COLUMNS, ml.FEATURES_COL)
+    rows = ctx.training_set(target)
+    assemble = PipelineModel(stages=[*ml.fit_preprocessing(rows, ctx.cfg).stages, *ml.assembler_stages()])
+    return assemble.transform(rows).select(*TRAIN_COLUMNS, ml.FEATURES_COL)
 
 
 def train_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -218,12 +213,6 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "target_name string, feature string, gain_share double, rank int")
 
 
-def align_types_model(spark: SparkSession, root: str):
-    """Type alignment fitted on the 77 features of the enriched label table."""
-    ctx = training_context(spark, root)
-    return AlignTypes(exclude=[]).fit(ctx.labelled.select(*ALL_FEATURES))
-
-
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """TEST area under the ROC curve of each family model (ties count one half)."""
     scored = train_classifier(spark, root)

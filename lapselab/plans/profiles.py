@@ -18,7 +18,7 @@ REPORT_TARGET = "churn_network"
 
 
 def _scoring_input(spark: SparkSession, root: str) -> DataFrame:
-    return FeatureStore(spark, root).cohort()
+    return FeatureStore(spark, root).stored_cohort()
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -22,8 +22,6 @@ from lapselab.sinks.predictions import PredictionTable
 from lapselab.sources.schemas import ALL_FEATURES, NUMERIC_FEATURES, STRING_FEATURES
 from lapselab.sources.tables import Tables
 
-MODEL_INPUT = ["split", "target", "event_date", "customer_id", "policy_id", *ALL_FEATURES]
-
 
 def model_rows(rows: DataFrame) -> DataFrame:
     """Adds the split/target placeholders the fitted preprocessing expects."""
@@ -59,7 +57,7 @@ def scores_by_product(cohort: DataFrame, models: dict[str, ml.FamilyModel]) -> D
 def score_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Scoring cohort of 2021-06 with each family mask replaced by its model's score."""
     ctx = training_context(spark, root)
-    cohort = FeatureStore(spark, root).cohort()
+    cohort = FeatureStore(spark, root).stored_cohort()
     scored = scores_by_product(cohort, ctx.models())
     return feat.to_maps(
         scored.withColumn("model_version", F.lit(ctx.cfg.model_version)),
@@ -148,7 +146,7 @@ def scoring_job(
     work = new_workspace(spark, "scoring-run")
     table = PredictionTable(spark, os.path.join(work, "predictions"))
     table.create_from(Tables(spark, root).prior_scores)
-    cohort = FeatureStore(spark, root).cohort(run_month, run_time)
+    cohort = FeatureStore(spark, root).stored_cohort(run_month, run_time)
     batches = []
     for t in ctx.cfg.targets:
         model = ctx.model(t)  # the bundle of the model store (stored first when freshly fitted)
@@ -173,7 +171,7 @@ def scoring_job(
 def prediction_rows(spark: SparkSession, root: str) -> DataFrame:
     """Scored cohort rows in the prediction table's long form, one row per scored target."""
     ctx = training_context(spark, root)
-    cohort = FeatureStore(spark, root).cohort()
+    cohort = FeatureStore(spark, root).stored_cohort()
     wide = scores_by_product(cohort, ctx.models()).withColumn("model_version", F.lit(ctx.cfg.model_version))
     targets = list(ctx.cfg.targets)
     long = wide.unpivot(["event_date", "scored_at", "customer_id", "policy_id", "model_version"], targets, "target", "score")

@@ -96,4 +96,3 @@ TABLES: dict[str, T.StructType] = {
 
 # Scoring record as sent by clients: every field read as raw JSON text, so numbers
 # sent as strings and codes sent as numbers survive until the typed cast.
-RAW_RECORD = T.StructType([T.StructField(n, STR, True) for n in ALL_FEATURES])

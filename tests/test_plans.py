@@ -5,6 +5,8 @@ import datetime as dt
 import io
 import re
 
+import pytest
+
 from lapselab.plans import features, labels
 from lapselab.plans.panel import Panel
 
@@ -41,3 +43,13 @@ def test_asof_join_has_no_nested_loop_or_cartesian(spark, sf01):
 def test_cohort_reuses_label_partitioning(spark, sf01):
     text = plan_text(Panel(spark, sf01).cohort(dt.date(2021, 6, 1), dt.datetime(2021, 6, 5)))
     assert len(re.findall(r"^\(\d+\) Exchange\s*$", text, re.M)) == 2
+
+
+def test_chosen_features_are_all_that_is_read(spark, sf01):
+    store = features.FeatureStore(spark, sf01)
+    text = plan_text(store.labelled(features=["amount_usd_billed"]))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
+    assert any("amount_usd_billed" in s for s in schemas)
+    assert "district" not in text and "policy_snapshots" not in text
+    with pytest.raises(ValueError, match="no_such_feature"):
+        store.labelled(features=["no_such_feature"])

@@ -79,3 +79,12 @@ def test_associations(spark):
     got = {r.feature: (r.measure, r.value) for r in profiling.associations(df, ["x"], ["s"], "target").collect()}
     assert got["s"] == ("correlation_ratio", pytest.approx(1.0))
     assert got["x"][0] == "pearson" and got["x"][1] == pytest.approx(0.8703882797784892)
+
+
+def test_exact_quartiles_of_many_values(spark):
+    rows = spark.range(10_001).selectExpr("cast(pmod(xxhash64(id), 5000) as double) x", "cast(id as double) y")
+    prof = {r.column: r for r in profiling.profile_columns(rows, ["x", "y"], []).collect()}
+    xs = [r.x for r in rows.collect()]
+    want = _brute(xs)
+    assert (prof["x"].p25, prof["x"].p50, prof["x"].p75) == (want["p25"], want["p50"], want["p75"])
+    assert prof["x"].distinct == len(set(xs)) and (prof["y"].p25, prof["y"].distinct) == (2500.0, 10_001)
