@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapselab.operators.asof import asof_join, asof_matches, latest_per_key
@@ -20,6 +20,20 @@ POLICY_VIEW_KEYS = ["customer_id", "policy_id"]
 PERSON_VIEW_KEYS = ["customer_id"]
 
 
+VIEWS = {"policy_features": POLICY_FEATURES, "person_features": PERSON_FEATURES}
+
+
+def chosen_features(names: Sequence[str]) -> list[str]:
+    """The feature columns behind ``view:feature`` names; an unknown one is an error."""
+    for name in names:
+        view, _, feature = name.partition(":")
+        if view not in VIEWS:
+            raise ValueError(f"unknown view {view!r} in {name!r}")
+        if feature not in VIEWS[view]:
+            raise ValueError(f"unknown feature {feature!r} of view {view!r}")
+    return [name.partition(":")[2] for name in names]
+
+
 def resolve_versions(df: DataFrame, keys: list[str], version_col: str, value_cols: list[str]) -> DataFrame:
     """One row per (keys): the latest ``version_col`` wins, with the number of versions loaded.
 
@@ -48,6 +62,20 @@ def person_view(person_features: DataFrame, cols: Sequence[str] = PERSON_FEATURE
     )
 
 
+def known_versions(df: DataFrame, keys: list[str], loaded: str, cols: Sequence[str]) -> DataFrame:
+    """What was known of each key from each day on: columns ``known_from`` and ``cols``.
+
+    A row counts from its feature date on, but not before the day after it was loaded.
+    Of the rows that count, the one of the newest date holds, in its latest version.
+    A key's history is bounded by the calendar and its restatements.
+    """
+    known_from = F.greatest("feature_date", F.date_add(F.to_date(loaded), 1))
+    rows = df.dropna(subset=keys).select(*keys, known_from.alias("known_from"), F.struct("feature_date", loaded, *cols).alias("v"))
+    newest = rows.groupBy(*keys, "known_from").agg(F.max("v").alias("v"))
+    so_far = F.max("v").over(Window.partitionBy(*keys).orderBy("known_from"))
+    return newest.select(*keys, "known_from", so_far.alias("v")).select(*keys, "known_from", *[f"v.{c}" for c in cols])
+
+
 def attach_as_of(left: DataFrame, view: DataFrame, keys: list[str], time_col: str, cols: list[str], alias: str) -> DataFrame:
     """Left rows, each once, with struct ``alias`` of the view row newest at ``time_col``."""
     return asof_join(left, view, keys, time_col, "feature_date", cols, "backward", alias)

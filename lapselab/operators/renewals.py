@@ -110,7 +110,8 @@ def labels_long(histories: DataFrame, run_month: dt.date | None, cfg: ChurnConfi
     Also carries anchor_date, check_date and policy_year (0 for the first renewal).
 
     A renewal survives when its family was held exactly at the check date.  A NULL
-    customer_id never matches, so it churns.
+    customer_id never matches, so it churns.  ``churned_in_month`` is the milder flag: the
+    family held at any time in the month of the check date is enough.
     """
     exploded = histories.select(
         *FAMILY_KEYS, "anchor_date", "months", F.explode("renewals").alias("event_date")
@@ -119,6 +120,8 @@ def labels_long(histories: DataFrame, run_month: dt.date | None, cfg: ChurnConfi
         exploded = exploded.where(F.col("event_date") < F.lit(run_month))
     check = dates.check_date(F.col("event_date"), cfg.check_offset_months)
     retained = F.array_contains(F.col("months"), check) & F.col("customer_id").isNotNull()
+    in_month = F.exists("months", lambda m: dates.first_of_month(m) == dates.first_of_month(check))
+    in_month = in_month & F.col("customer_id").isNotNull()
     year = (dates.months_crossed(F.col("anchor_date"), F.col("event_date")) / cfg.term_months - 1).cast("int")
     return exploded.select(
         "event_date",
@@ -127,6 +130,7 @@ def labels_long(histories: DataFrame, run_month: dt.date | None, cfg: ChurnConfi
         "anchor_date",
         check.alias("check_date"),
         year.alias("policy_year"),
+        F.when(in_month, 0).otherwise(1).cast("long").alias("churned_in_month"),
     )
 
 

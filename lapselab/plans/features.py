@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from lapselab.config import DEFAULT, SCORING_RUN_MONTH, SCORING_RUN_TIME, TRAINING_RUN_MONTH, ChurnConfig
 from lapselab.functions import cleaning
+from lapselab.functions.dates import months_crossed
 from lapselab.functions.scores import is_missing
 from lapselab.functions.text import clean_text
 from lapselab.operators import features as feat
+from lapselab.operators.asof import asof_join
 from lapselab.plans.panel import Panel
 from lapselab.session import new_workspace
 from lapselab.sinks.tables import write_table
@@ -214,3 +216,56 @@ def clean_features(spark: SparkSession, root: str) -> DataFrame:
     wide = FeatureStore(spark, root).labelled()
     cleaned = cleaning.clean_wide(wide.select(*LABEL_KEYS, *DEFAULT.targets, *ALL_FEATURES))
     return feat.to_maps(cleaned, [*LABEL_KEYS, *DEFAULT.targets])
+
+
+SCORE_PROFILE = (
+    "policy_features:amount_usd_billed", "policy_features:claims_month_0",
+    "person_features:socioeconomic_level", "person_features:avg_income",
+)
+
+
+def enrich_stored_scores(spark: SparkSession, root: str, features: Sequence[str] = SCORE_PROFILE) -> DataFrame:
+    """Every stored score with the listed ``view:feature`` values as they stood in its run month."""
+    chosen = feat.chosen_features(features)
+    store = FeatureStore(spark, root)
+    scores = store.panel.tables.prior_scores
+    return store.enrich(scores, features=chosen).select(*scores.columns, *chosen)
+
+
+def feature_staleness_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Months since each customer's newest profile at each of their renewals."""
+    store = FeatureStore(spark, root)
+    renewals = store.panel.calendar.where(F.col("customer_id").isNotNull()).select("customer_id", "event_date").distinct()
+    profiles = store.panel.tables.person_features.select("customer_id", "feature_date").distinct()
+    matched = feat.attach_as_of(renewals, profiles, feat.PERSON_VIEW_KEYS, "event_date", [], "per")
+    return matched.select("customer_id", "event_date", F.col("per.feature_date").alias("profile_date")).withColumn(
+        "months_old", months_crossed(F.col("profile_date"), F.col("event_date")).cast("int")
+    )
+
+
+def training_serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature, how often a label row's value differs from what was loaded before its renewal."""
+    store = FeatureStore(spark, root)
+    tables = store.panel.tables
+    labels = write_table(store.panel.labels(TRAINING_RUN_MONTH).select(*LABEL_KEYS), new_workspace(spark, "skew-labels"))
+    rows = feat.enrich(labels, tables.policy_features, tables.person_features, "event_date")
+    for raw, keys, loaded, cols, alias in (
+        (tables.policy_features, feat.POLICY_VIEW_KEYS, "computed_at", POLICY_FEATURES, "known_pol"),
+        (tables.person_features, feat.PERSON_VIEW_KEYS, "ingested_at", PERSON_FEATURES, "known_per"),
+    ):
+        known = feat.known_versions(raw, keys, loaded, cols)
+        rows = asof_join(rows, known, keys, "event_date", "known_from", list(cols), match_alias=alias)
+
+    def differences(name: str) -> F.Column:
+        view = "pol" if name in POLICY_FEATURES else "per"
+        used, known = F.col(f"{view}.{name}"), F.col(f"known_{view}.{name}")
+        no_use, unknown = (is_missing(c, name in NUMERIC_FEATURES) for c in (used, known))
+        return F.struct(
+            F.count_if(~no_use & ~unknown & (used != known)).alias("changed"),
+            F.count_if(unknown & ~no_use).alias("appeared"),
+            F.count_if(no_use & ~unknown).alias("vanished"),
+        ).alias(name)
+
+    counts = rows.agg(F.count(F.lit(1)).alias("rows"), *[differences(n) for n in ALL_FEATURES])
+    long = counts.unpivot(["rows"], list(ALL_FEATURES), "feature", "n").select("feature", "rows", "n.*")
+    return long.withColumn("skew", F.try_divide(F.col("changed") + F.col("appeared") + F.col("vanished"), F.col("rows")))

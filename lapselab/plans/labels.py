@@ -160,3 +160,13 @@ def matured_renewals(spark: SparkSession, root: str, run_month: dt.date = TRAINI
 def churn_flags(spark: SparkSession, root: str) -> DataFrame:
     """The label table in long form: one churn flag per renewal and family at run month 2021-05."""
     return Panel(spark, root).labels_long(TRAINING_RUN_MONTH).select(*LABEL_COLUMNS, "churned")
+
+
+def label_month_matching(spark: SparkSession, root: str, run_month: dt.date = TRAINING_RUN_MONTH) -> DataFrame:
+    """Each label beside the one that any snapshot in the check month keeps from churning.
+
+    Rows that differ are renewals, mostly of mid-month anchors, that only the exact date calls churned.
+    """
+    return Panel(spark, root).labels_long(run_month).select(
+        *LABEL_COLUMNS, "check_date", F.col("churned").alias("churned_exact"), F.col("churned_in_month").alias("churned_month")
+    )

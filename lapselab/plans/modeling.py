@@ -8,34 +8,43 @@ application and data folder, so jobs in one session share fitted models.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+from collections.abc import Callable
 from functools import cached_property
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselab.config import DEFAULT, TRAINING_RUN_MONTH, ChurnConfig
+from lapselab.config import DEFAULT, SCORING_RUN_MONTH, SCORING_RUN_TIME, TRAINING_RUN_MONTH, ChurnConfig
+from lapselab.functions.dates import check_date
 from lapselab.functions.scores import threshold_label
 from lapselab.ml import training as ml
 from lapselab.operators import features as feat
 from lapselab.operators import metrics
-from lapselab.plans.features import LABEL_KEYS, FeatureStore
+from lapselab.plans.features import COHORT_KEYS, LABEL_KEYS, FeatureStore
 from lapselab.plans.labels import with_split
 from lapselab.session import new_workspace, path_exists, path_fingerprint, shared_dir
 from lapselab.sinks.tables import write_table
 from lapselab.sources.schemas import ALL_FEATURES, STRING_FEATURES
 from lapselab.sources.tables import table_path
 
+FITS_AT_ONCE = 4
 TRAIN_COLUMNS = ["split", "target", "event_date", "customer_id", "policy_id"]
 
 
 class Training:
     """Stored label features, training sets and fitted models of one data folder."""
 
-    def __init__(self, spark: SparkSession, root: str, cfg: ChurnConfig = DEFAULT):
+    def __init__(
+        self, spark: SparkSession, root: str, cfg: ChurnConfig = DEFAULT, run_month: dt.date = TRAINING_RUN_MONTH
+    ):
         self.spark = spark
         self.root = root
+        self.run_month = run_month
         self.cfg = cfg
         self.store = FeatureStore(spark, root, cfg)
         self.workspace = new_workspace(spark, "training")
@@ -46,7 +55,7 @@ class Training:
     @cached_property
     def labelled(self) -> DataFrame:
         """Enriched labels with split, stored once for all targets."""
-        wide = with_split(self.store.labelled(TRAINING_RUN_MONTH))
+        wide = with_split(self.store.labelled(self.run_month))
         cols = [*LABEL_KEYS, *self.cfg.targets, "split", *ALL_FEATURES]
         return write_table(wide.select(*cols), f"{self.workspace}/labelled")
 
@@ -68,7 +77,7 @@ class Training:
         """Model store of this data folder, its content and the configuration, under the shared folder."""
         from lapselab import __version__
 
-        key = repr((__version__, self.root, input_state(self.spark, self.root), self.cfg))
+        key = repr((__version__, self.root, input_state(self.spark, self.root), self.run_month, self.cfg))
         digest = hashlib.sha1(key.encode()).hexdigest()[:16]
         return os.path.join(shared_dir(self.spark), "lapselab", "models", digest)
 
@@ -100,7 +109,25 @@ class Training:
         return self._fitted[target] if target in self._fitted else self.fit(target)
 
     def models(self) -> dict[str, ml.FamilyModel]:
-        return {t: self.model(t) for t in self.cfg.targets}
+        return self._side_by_side(self.model)
+
+    def fit_all(self) -> dict[str, ml.FamilyModel]:
+        """Every target fitted anew."""
+        return self._side_by_side(self.fit)
+
+    def _side_by_side(self, job: Callable[[str], ml.FamilyModel]) -> dict[str, ml.FamilyModel]:
+        for t in self.cfg.targets:
+            self.training_set(t)  # stored once, before the fits share it
+        return dict(zip(self.cfg.targets, side_by_side(job, self.cfg.targets)))
+
+
+def side_by_side(job: Callable, items: list) -> list:
+    """Results of ``job`` for each item; up to FITS_AT_ONCE run at once.
+
+    A boosting round is a small Spark job, so single fits leave most of a cluster idle.
+    """
+    with ThreadPool(min(len(items), FITS_AT_ONCE)) as pool:
+        return pool.map(inheritable_thread_target(job), items)
 
 
 def input_state(spark: SparkSession, root: str) -> tuple:
@@ -120,14 +147,15 @@ def training_context(spark: SparkSession, root: str) -> Training:
     return _CONTEXTS[key]
 
 
+def exported_set(ctx: Training, target: str) -> DataFrame:
+    """The training set of one target with its name and feature maps."""
+    return feat.to_maps(ctx.training_set(target).withColumn("target_name", F.lit(target)), ["target_name", *TRAIN_COLUMNS])
+
+
 def training_set_export(spark: SparkSession, root: str) -> DataFrame:
     """One stored training table per family target, returned stacked with feature maps."""
     ctx = training_context(spark, root)
-    parts = []
-    for t in ctx.cfg.targets:
-        rows = ctx.training_set(t)
-        parts.append(feat.to_maps(rows.withColumn("target_name", F.lit(t)),
-                                  ["target_name", "split", "target", "event_date", "customer_id", "policy_id"]))
+    parts = [exported_set(ctx, t) for t in ctx.cfg.targets]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -219,3 +247,65 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return metrics.grouped_auc(scored, ["target_name"], "label", "score").select(
         "target_name", "rows", F.col("positives").alias("churned"), "auc"
     )
+
+
+BACKTEST_CUTOFFS = (dt.date(2018, 5, 1), dt.date(2019, 5, 1), dt.date(2020, 5, 1))
+
+
+def walk_forward_backtest(spark: SparkSession, root: str, cutoffs: tuple[dt.date, ...] = BACKTEST_CUTOFFS) -> DataFrame:
+    """AUC of models trained on renewals checked before each cutoff, over the renewals of the year after it."""
+    ctx = training_context(spark, root)
+    checked = check_date(F.col("event_date"), ctx.cfg.check_offset_months)
+
+    def test_model(case: tuple[dt.date, str]) -> tuple:
+        cutoff, target = case
+        start = F.lit(cutoff)
+        due = (F.col("event_date") >= start) & (F.col("event_date") < F.add_months(start, 12))
+        part = F.when(checked < start, "TRAIN").when(due, "TEST")
+        rows = ctx.training_set(target).withColumn("split", part).where(F.col("split").isNotNull())
+        counts = {(r["split"], r["target"]): r["count"] for r in rows.groupBy("split", "target").count().collect()}
+        n = {s: [counts.get((s, label), 0) for label in (0, 1)] for s in ("TRAIN", "TEST")}
+        auc = None
+        if all(n["TRAIN"]) and all(n["TEST"]):
+            model = ml.fit_family_model(rows, target, ctx.cfg)
+            scored = model.score(rows.where(F.col("split") == "TEST"), keep=["target"]).withColumn("g", F.lit(1))
+            auc = metrics.grouped_auc(scored, ["g"], "target", "score").first()["auc"]
+        return cutoff, target, sum(n["TRAIN"]), sum(n["TEST"]), n["TEST"][1], auc
+
+    for t in ctx.cfg.targets:
+        ctx.training_set(t)
+    found = side_by_side(test_model, [(c, t) for c in cutoffs for t in ctx.cfg.targets])
+    return spark.createDataFrame(
+        found, "cutoff date, target string, n_train bigint, n_test bigint, churned_test bigint, test_auc double"
+    )
+
+
+def run_tables(
+    spark: SparkSession,
+    root: str,
+    base: str | None = None,
+    training_month: dt.date = TRAINING_RUN_MONTH,
+    scoring_month: dt.date = SCORING_RUN_MONTH,
+    run_time: dt.datetime = SCORING_RUN_TIME,
+) -> DataFrame:
+    """Store the tables of a training and a scoring run and return where each lies.
+
+    Locations depend on ``base`` (by default a folder under the shared folder), the run
+    month and the table only, so a later run for the same months replaces the tables.
+    """
+    base = base or os.path.join(shared_dir(spark), "lapselab", "runs")
+    ctx = Training(spark, root, run_month=training_month)
+    cohort = ctx.store.stored_cohort(scoring_month, run_time)
+    targets = ctx.cfg.targets
+    tables = [
+        ("labels", None, training_month, ctx.labelled.select(*LABEL_KEYS, *targets)),
+        ("labelled_features", None, training_month, feat.to_maps(ctx.labelled, [*LABEL_KEYS, *targets])),
+        ("cohort", None, scoring_month, cohort.select(*COHORT_KEYS, *targets)),
+        ("scoring_features", None, scoring_month, feat.to_maps(cohort, [*COHORT_KEYS, *targets])),
+        *[("training_set", t, training_month, exported_set(ctx, t)) for t in targets],
+    ]
+    found = []
+    for artifact, target, month, rows in tables:
+        location = os.path.join(base, f"{month:%Y-%m}", artifact, *([target] if target else []))
+        found.append((artifact, target, month, location, write_table(rows, location).count()))
+    return spark.createDataFrame(found, "artifact string, target string, run_month date, location string, rows bigint")

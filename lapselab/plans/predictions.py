@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapselab.config import DEFAULT
+from lapselab.config import DEFAULT, SCORING_RUN_MONTH
 from lapselab.functions.dates import timestamp_literal
-from lapselab.functions.scores import score_band, threshold_label
-from lapselab.operators import metrics
+from lapselab.functions.scores import is_missing, score_band, threshold_label
+from lapselab.operators import metrics, renewals
 from lapselab.operators.asof import asof_join
 from lapselab.plans.panel import Panel
 from lapselab.session import new_workspace
@@ -195,6 +195,49 @@ def prediction_completeness(spark: SparkSession, root: str, run_month: dt.date =
     )
 
 
+def cohort_score_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each run month's scoring cohort that received a stored score, per family."""
+    panel = Panel(spark, root)
+    scores = panel.tables.prior_scores
+    run_months = sorted(r[0] for r in scores.select("event_date").distinct().collect())  # one per calendar month
+    due = F.filter(F.array(*map(F.lit, run_months)).cast("array<date>"), lambda m: m <= F.array_max("renewals"))
+    cohort = panel.histories.select(*renewals.FAMILY_KEYS, F.explode(due).alias("run_month")).withColumn(
+        "target", F.concat(F.lit("churn_"), F.lower("family"))
+    )
+    scored = (
+        scores.where(~is_missing(F.col("score"), True))
+        .select(F.col("event_date").alias("run_month"), "customer_id", "policy_id", "target", F.lit(1).alias("scored"))
+        .distinct()
+    )
+    same = [cohort[k].eqNullSafe(scored[k]) for k in ("run_month", "customer_id", "policy_id", "target")]
+    return (
+        cohort.join(scored, same, "left")
+        .groupBy(cohort["run_month"], "family")
+        .agg(F.count(F.lit(1)).alias("cohort"), F.count("scored").alias("scored"))
+        .withColumn("coverage", F.col("scored") / F.col("cohort"))
+    )
+
+
+def renewals_due(spark: SparkSession, root: str, run_month: dt.date = SCORING_RUN_MONTH, months: int = 3) -> DataFrame:
+    """Policies held last month that renew within ``months`` months, with their current churn score."""
+    start = F.lit(run_month)
+    last_month = F.add_months(start, -1)
+    in_force = Panel(spark, root).histories.where(F.exists("months", lambda m: F.trunc(m, "month") == last_month))
+    due = renewals.labels_long(in_force, None).where(
+        (F.col("event_date") >= start) & (F.col("event_date") < F.add_months(start, months))
+    )
+    due = due.select(
+        *renewals.FAMILY_KEYS, "event_date", "policy_year", F.concat(F.lit("churn_"), F.lower("family")).alias("target")
+    )
+    current = latest_scores(spark, root).withColumnRenamed("event_date", "score_month")
+    score = F.col("score")
+    at_risk = F.when(~is_missing(score, True), threshold_label(score, DEFAULT.cutoff))
+    return due.join(current, [due[k].eqNullSafe(current[k]) for k in ("customer_id", "policy_id", "target")], "left").select(
+        *[due[k] for k in renewals.FAMILY_KEYS], "event_date", "policy_year", "score", "score_month", "model_version",
+        at_risk.alias("at_risk"),
+    )
+
+
 def save_predictions(spark: SparkSession, root: str, run_month: dt.date = dt.date(2021, 3, 1)) -> DataFrame:
     """Replace one run month of a copy of the prediction table with a new batch.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapselab.operators import profiling
+from lapselab.operators.pairs import pair_associations
 from lapselab.plans.features import FeatureStore
 from lapselab.plans.modeling import training_context
 from lapselab.session import new_workspace
@@ -59,6 +60,14 @@ def profile_associations(spark: SparkSession, root: str) -> DataFrame:
     return profiling.associations(train, NUM, STR, "target")
 
 
+def feature_pair_associations(
+    spark: SparkSession, root: str, pairs: list[tuple[str, str]] | None = None
+) -> DataFrame:
+    """How strongly features go together on TRAIN rows, for the given pairs or for all."""
+    train = _training_set(spark, root).where(F.col("split") == "TRAIN")
+    return pair_associations(train, NUM, STR, pairs)
+
+
 def feature_drift_psi(spark: SparkSession, root: str) -> DataFrame:
     """PSI of each feature between TRAIN rows and the current scoring cohort of the family."""
     train = _training_set(spark, root).where(F.col("split") == "TRAIN")

@@ -106,9 +106,8 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     out_dir = new_workspace(spark, "training-run")
     rows = []
     importance = []
-    for t in ctx.cfg.targets:
+    for t, model in ctx.fit_all().items():
         data = ctx.training_set(t)
-        model = ctx.fit(t)
         counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
         test = data.where(F.col("split") == "TEST")
         scored = model.score(test, keep=["target"])
@@ -148,8 +147,7 @@ def scoring_job(
     table.create_from(Tables(spark, root).prior_scores)
     cohort = FeatureStore(spark, root).stored_cohort(run_month, run_time)
     batches = []
-    for t in ctx.cfg.targets:
-        model = ctx.model(t)  # the bundle of the model store (stored first when freshly fitted)
+    for t, model in ctx.models().items():
         due = model_rows(cohort.where(F.col(t) == 1))
         raw_profile = profiling.profile_columns(due, list(NUMERIC_FEATURES), list(STRING_FEATURES), exact=False)
         raw_profile.write.mode("overwrite").parquet(os.path.join(work, "reports", t, version, "raw"))
