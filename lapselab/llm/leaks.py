@@ -16,7 +16,7 @@ from lapselab.llm.tables import read
 BLOCK_BYTES = 16 << 20
 # ASCII characters other than letters and digits end a word.
 WORDS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
-SEED_WORDS = 3
+SEED_WORDS = 2
 
 
 def words(text: str | None) -> list[bytes]:
@@ -24,11 +24,15 @@ def words(text: str | None) -> list[bytes]:
 
 
 class TestItems:
-    """Test items as word numbers, with their seeds: runs of SEED_WORDS words."""
+    """Test items as word numbers, with their seeds: runs of SEED_WORDS words.
+
+    An alignment worth ``n`` points holds at least ``n - 1`` pairs of neighbouring words
+    unchanged: every break between its runs of equal words costs a point.
+    """
 
     __test__ = False
 
-    def __init__(self, items: list[tuple[object, str | None]]):
+    def __init__(self, items: list[tuple[object, str | None]], similarity: float):
         self.ids, texts = [], []
         for item, text in items:
             if found := words(text):
@@ -36,6 +40,8 @@ class TestItems:
                 texts.append(found)
         self.numbers = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t), 1)}
         self.texts = [np.array([self.numbers[w] for w in t], np.int64) for t in texts]
+        self.sizes = np.array([len(t) for t in texts], np.int64)
+        self.points = np.ceil(self.sizes * similarity - 1e-9).astype(np.int64)  # an alignment needs so many
         keys = [self.seeds(t) for t in self.texts]
         self.owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
         self.at = np.concatenate([np.arange(len(k)) for k in keys] or [np.zeros(0, np.int64)])
@@ -51,8 +57,6 @@ class TestItems:
         """A number for the words from each place on; 0 where one is in no test item."""
         n = min(SEED_WORDS, len(text))
         base = len(self.numbers) + 1
-        if base**SEED_WORDS >= 2**63:
-            base = 2_000_003  # keys may then collide, which alignment sorts out
         out, whole = np.zeros(max(len(text) - n + 1, 0), np.int64), np.ones(max(len(text) - n + 1, 0), bool)
         for k in range(n):
             part = text[k : k + len(out)]
@@ -74,10 +78,13 @@ class TestItems:
         return some[self.distinct[at] == keys[some]]
 
     def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep the rarer half of each item's seeds, and all that are as rare as its middle one."""
+        """Keep the rarest seeds of each item, so many that every alignment worth enough holds one."""
         n = np.array([counts.get(k, 0) for k in self.keys.tolist()], np.int64)
-        middle = pd.Series(n).groupby(self.owner).transform("median").to_numpy()
-        rare = n <= middle
+        order = np.lexsort((n, self.owner))
+        owner = self.owner[order]
+        place = np.arange(len(order)) - np.searchsorted(owner, owner)
+        spare = np.maximum(self.points - 2, 0)  # of the n - 1 unchanged pairs, all but one
+        rare = order[place < (np.bincount(owner, minlength=len(self.sizes)) - spare)[owner]]
         self.keys, self.owner, self.at = self.keys[rare], self.owner[rare], self.at[rare]
         self.sort()
 
@@ -93,17 +100,18 @@ class TestItems:
         item, start = self.owner[entry], np.repeat(places, n) - self.at[entry]
         order = np.lexsort((start, item))
         item, start = item[order], start[order]
-        sizes = np.array([len(t) for t in self.texts])[item]
+        sizes = self.sizes[item]
         new = np.ones(len(item), bool)
         new[1:] = (item[1:] != item[:-1]) | (np.diff(start) > sizes[1:])
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(item)) - 1
         out = []
         for a, b in zip(first.tolist(), last.tolist()):
-            size = int(sizes[a])
-            if b > a or size <= SEED_WORDS + 1:  # a single seed can't be most of a longer item
-                slack = size // 2
-                out.append((int(item[a]), max(int(start[a]) - slack, 0), int(start[b]) + size + slack))
+            size, points = int(sizes[a]), int(self.points[item[a]])
+            slack = size - points  # more added words would cost too many points
+            begin, end = max(int(start[a]) - slack, 0), int(start[b]) + size + slack
+            if np.isin(self.texts[item[a]], text[begin:end]).sum() >= points:
+                out.append((int(item[a]), begin, end))
         return out
 
 
@@ -141,9 +149,11 @@ def leaked_items(
 ) -> DataFrame:
     """One row per document and test item found in it: ``key``, ``item_id``, ``similarity``.
 
-    Words are compared without case and punctuation.  Of every item, the runs of three words
-    that are rarest in the documents lead to places where the item may stand, and an
-    alignment there scores how much of it does: edited copies still reach ``similarity``.
+    Words are compared without case and punctuation.  Of every item, the word pairs that are
+    rarest in the documents lead to places where the item may stand, and an alignment there
+    scores how much of it does.  So many pairs are used that no edited copy which reaches
+    ``similarity`` is missed.  An item of two words has to stand there whole, and one of a
+    single word has to be the whole text.
 
     Items are searched for in blocks of bounded size, so any number of them will do.  Items
     without words are never found, nor are documents without text.  No items give no rows.
@@ -156,7 +166,7 @@ def leaked_items(
     found = None
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text")
-        block_items = TestItems([tuple(r) for r in chosen.distinct().collect()])
+        block_items = TestItems([tuple(r) for r in chosen.distinct().collect()], similarity)
         every = context.broadcast(block_items)
 
         def count(batches: Iterator[pd.DataFrame], every=every) -> Iterator[pd.DataFrame]:

@@ -189,6 +189,30 @@ def test_leaks_are_found_when_edited(spark):
     assert leaks.leaked_items(documents, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("verbatim", [False, True])
+def test_leaks_equal_alignment_with_every_document(spark, verbatim):
+    # Made-up items; their copies have words changed, added or cut off.
+    rng = np.random.default_rng(3)
+    items = [prose(100 + i, n) for i, n in enumerate((3, 5, 8, 16, 24, 40, 40, 58))]
+    texts = list(items) if verbatim else []
+    for item in items:
+        found = item.split()
+        for share in (0.1, 0.2, 0.25, 0.3):
+            edited = found.copy()
+            for at in rng.choice(len(found), round(share * len(found)), replace=False):
+                edited[at] = f"changed{at}"
+            texts.append(f"{prose(7, 30)} {' '.join(edited)} {prose(8, 30)}")
+        texts.append(" ".join(w if i % 3 else f"added {w}" for i, w in enumerate(found)))
+        texts.append(" ".join(found[: len(found) // 2 + 1]))
+    tests = leaks.TestItems(list(enumerate(items)), 0.5)
+    pairs = [(d, i) for d in range(len(texts)) for i in range(len(items))]
+    scores = leaks.align([(tests.texts[i], tests.number(texts[d])) for d, i in pairs])
+    want = {pair: score for pair, score in zip(pairs, scores.tolist()) if score >= 0.5}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    given = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.similarity for r in leaks.leaked_items(documents, given).collect()} == want
+
+
 def test_languages_and_quality_on_held_out_rows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     known = languages.read(spark, root, "documents").select("doc_id", "lang")
