@@ -21,6 +21,9 @@ ANCHOR_BYTES = 16
 CHUNK_BYTES = 4 << 20
 # Anchors that were first met within so many bytes of each other share a route.
 ROUTE_BYTES = 128
+# Around anchors that occur more often, strings meet one by one: an index of all would grow with the corpus.
+CROWD = 4096
+CROWDED = 0  # their route
 # Longer stretches of text around anchors are cut, with an overlap that no match exceeds.
 LONGEST = 320
 # Anchors are searched for in stretches of so many bytes, which stay in a processor's cache.
@@ -105,6 +108,46 @@ def pieces(
     return list(numbers), np.array(of, np.int64), start, doc
 
 
+def crowded_strings(
+    text: bytes, ends: np.ndarray, places: np.ndarray, match: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ``match``-byte strings around crowded anchors, equal ones folded.
+
+    Returns 128-bit hashes of the distinct ones, and for each occurrence its number among
+    them, start and document.
+    """
+    doc = np.searchsorted(ends, places, "right")
+    start = np.maximum(places - (match - ANCHOR_BYTES), np.concatenate([[0], ends])[doc])
+    stop = np.minimum(places, ends[doc] - match) + 1
+    some = start < stop
+    edges = np.zeros(len(text) + 1 if some.any() else 0, np.int32)
+    np.add.at(edges, start[some], 1)
+    np.add.at(edges, stop[some], -1)
+    at = np.flatnonzero(np.cumsum(edges) > 0)
+    hashes = np.zeros((len(at), 2), np.uint64)
+    for a in range(0, len(at), STRETCH):
+        strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), match)[at[a : a + STRETCH]]
+        numbers = np.pad(strings, ((0, 0), (0, -match % 8))).view("<u8")
+        for k, factor in enumerate((0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)):
+            h = np.full(len(numbers), factor, np.uint64)
+            for part in numbers.T:
+                h = (h ^ part) * np.uint64(factor)
+                h ^= h >> np.uint64(32)
+            hashes[a : a + STRETCH, k] = h
+    order, new = alike(hashes)
+    of = np.empty(len(at), np.int64)
+    of[order] = np.cumsum(new) - 1
+    return hashes[order[new]], of, at, np.searchsorted(ends, at, "right")
+
+
+def alike(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal hashes side by side, and where in it a new one begins."""
+    order = np.lexsort((hashes[:, 1], hashes[:, 0]))
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[order[1:]] != hashes[order[:-1]]).any(axis=1)
+    return order, new
+
+
 def earliest_holders(
     routes: np.ndarray, texts: list[bytes], first: np.ndarray, last: np.ndarray, match: int
 ) -> list[np.ndarray]:
@@ -149,11 +192,13 @@ def unrepeated(
     is an empty one.  With ``whole_rows``, a struct ``row`` holds the other columns of each
     document, which spares a join of the texts.
 
-    1. Each document is reduced to its anchors, and equal anchors meet by hash.
+    1. Each document is reduced to its anchors, and equal anchors meet by hash, one of each
+       chunk for all that the chunk holds.
     2. The stretches around anchors that occur twice are routed by where the anchor was first
        met, so a copied passage travels in one piece.  Equal stretches of a chunk are folded.
     3. The stretches of a route are put into a run-length index, and matching statistics of
-       each against all of them name the earliest document for every string.
+       each against all of them name the earliest document for every string.  Strings around
+       very common anchors meet by their own hashes instead, so no index outgrows a task.
     4. Each chunk cuts what an earlier document holds.
 
     The texts are stored once, bucketed by chunk, so no later step shuffles them.
@@ -181,65 +226,119 @@ def unrepeated(
     def find_anchors(chunk: pd.DataFrame) -> pd.DataFrame:
         _, whole, ends = joined(chunk)
         places, hashes = anchors(whole, ends, match)
+        _, first, of, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        again = np.ones(len(places), bool)
+        again[first] = False
+        number = int(chunk["chunk"].iloc[0])
+        twins = packed({"places": places[again].astype("<u4"), "firsts": places[first[of[again]]].astype("<u4")})
+        places, hashes = places[first], hashes[first]
         part = (hashes % np.uint64(chunks)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
         rows = [
-            {"part": int(part[x[0]]), "chunk": int(chunk["chunk"].iloc[0])}
-            | packed({"hashes": (hashes[x] >> np.uint64(32)).astype("<u4"), "places": places[x].astype("<u4")})
+            {"part": int(part[x[0]]), "chunk": number}
+            | packed(
+                {
+                    "hashes": (hashes[x] >> np.uint64(32)).astype("<u4"),
+                    "places": places[x].astype("<u4"),
+                    "counts": counts[x].astype("<u4"),
+                }
+            )
             for x in np.split(order, cuts[1:])
             if len(x)
         ]
-        return pd.DataFrame(rows, columns=["part", "chunk", "hashes", "places"])
+        if again.any():
+            rows.append({"part": number, "chunk": number} | twins)
+        return pd.DataFrame(rows, columns=["part", "chunk", "hashes", "places", "counts", "firsts"])
 
     def find_shared(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("chunk")
+        twins = rows.loc[rows["firsts"].notna(), ["chunk", "places", "firsts"]]
+        rows = rows[rows["firsts"].isna()].sort_values("chunk")
         hashes = np.frombuffer(b"".join(rows["hashes"]), "<u4")
         places = np.frombuffer(b"".join(rows["places"]), "<u4").astype(np.int64)
-        chunk = np.repeat(rows["chunk"].to_numpy(), rows["hashes"].map(len) // 4)
+        counts = np.frombuffer(b"".join(rows["counts"]), "<u4").astype(np.int64)
+        chunk = np.repeat(rows["chunk"].to_numpy(np.int64), rows["hashes"].map(len).to_numpy(np.int64) // 4)
         order = np.argsort(hashes, kind="stable")  # keeps the order of chunks and places
         new = np.diff(hashes[order].astype(np.int64), prepend=-1) != 0
         first = order[np.maximum.accumulate(np.arange(len(order)) * new)]
-        twice = ~(new & np.append(new[1:], True))
-        order, first = order[twice], first[twice]
-        route = (chunk[first] * 1_000_003 + places[first] // ROUTE_BYTES) * 0x5851F42D4C957F2D
+        total = np.bincount(np.cumsum(new) - 1, counts[order])[np.cumsum(new) - 1]
+        twice = total > 1
+        order, first, total = order[twice], first[twice], total[twice]
+        route = (chunk[first] * 1_000_003 + places[first] // ROUTE_BYTES) * 0x5851F42D4C957F2D & 0xFFFFFFFF
+        route[total > CROWD] = CROWDED
         at = np.lexsort((places[order], chunk[order]))
-        order, route = order[at], route[at] & 0xFFFFFFFF
+        order, route = order[at], route[at]
         cuts = np.flatnonzero(np.diff(chunk[order], prepend=-1))
         out = [
             {"chunk": int(chunk[order[x[0]]])} | packed({"places": places[order[x]].astype("<u4"), "routes": route[x].astype("<u4")})
             for x in np.split(np.arange(len(order)), cuts[1:])
             if len(x)
         ]
-        return pd.DataFrame(out, columns=["chunk", "places", "routes"])
+        columns = ["chunk", "places", "routes", "firsts"]
+        return pd.DataFrame(out + twins.to_dict("records"), columns=columns)
 
     def chunk_pieces(chunk: pd.DataFrame, shared: pd.DataFrame):
         order, whole, ends = joined(chunk)
         keys = chunk["key"].to_numpy()[order]
-        places = np.frombuffer(b"".join(shared["places"]), "<u4").astype(np.int64)
-        routes = np.frombuffer(b"".join(shared["routes"]), "<u4").astype(np.int64)
-        return order, whole, ends, keys, pieces(whole, ends, keys, places, routes, match)
+        twin = shared["firsts"].notna()
+        places, again = (np.frombuffer(b"".join(shared["places"][x]), "<u4").astype(np.int64) for x in (~twin, twin))
+        routes = np.frombuffer(b"".join(shared["routes"][~twin]), "<u4").astype(np.int64)
+        firsts = np.frombuffer(b"".join(shared["firsts"][twin]), "<u4").astype(np.int64)
+        by_place = np.argsort(places)
+        routes = np.concatenate([routes, routes[by_place[np.searchsorted(places[by_place], firsts)]]])
+        places = np.concatenate([places, again])
+        crowded = routes == CROWDED
+        strings = crowded_strings(whole, ends, places[crowded], match)
+        return order, whole, ends, keys, pieces(whole, ends, keys, places[~crowded], routes[~crowded], match), strings
+
+    def first_and_last(n: int, of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, last = np.full(n, NOBODY), np.full(n, -NOBODY)
+        np.minimum.at(first, of, keys)
+        np.maximum.at(last, of, keys)
+        return first, last
+
+    def by_part(part: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(part, kind="stable")
+        return np.split(order, np.flatnonzero(np.diff(part[order], prepend=-1))[1:]) if len(order) else []
 
     def send_pieces(chunk: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-        columns = ["part", "chunk", "numbers", "routes", "first", "last", "sizes", "texts"]
+        columns = ["part", "chunk", "numbers", "routes", "first", "last", "sizes", "texts", "strings"]
         if chunk.empty or shared.empty:
             return pd.DataFrame(columns=columns)
-        _, _, _, keys, (distinct, of, _, doc) = chunk_pieces(chunk, shared)
-        first, last = np.full(len(distinct), NOBODY), np.full(len(distinct), -NOBODY)
-        np.minimum.at(first, of, keys[doc])
-        np.maximum.at(last, of, keys[doc])
+        _, _, _, keys, (distinct, of, _, doc), (strings, string_of, _, string_doc) = chunk_pieces(chunk, shared)
+        first, last = first_and_last(len(distinct), of, keys[doc])
         routes = np.array([r for r, _ in distinct], np.int64)
-        part = routes % chunks
-        order = np.argsort(part, kind="stable")
+        part, number = routes % chunks, int(chunk["chunk"].iloc[0])
         rows = []
-        for x in np.split(order, np.flatnonzero(np.diff(part[order], prepend=-1))[1:]):
+        for x in by_part(part):
             texts = [distinct[i][1] for i in x.tolist()]
             sizes = np.fromiter(map(len, texts), "<u4", len(texts))
             arrays = packed({"numbers": x.astype("<u4"), "routes": routes[x], "first": first[x], "last": last[x], "sizes": sizes})
-            rows.append({"part": int(part[x[0]]), "chunk": int(chunk["chunk"].iloc[0]), "texts": b"".join(texts)} | arrays)
+            rows.append({"part": int(part[x[0]]), "chunk": number, "texts": b"".join(texts)} | arrays)
+        first, last = first_and_last(len(strings), string_of, keys[string_doc])
+        part = (strings[:, 0] % np.uint64(chunks)).astype(np.int64)
+        for x in by_part(part):
+            arrays = packed({"numbers": x.astype("<u4"), "first": first[x], "last": last[x], "strings": strings[x]})
+            rows.append({"part": int(part[x[0]]), "chunk": number} | arrays)
         return pd.DataFrame(rows, columns=columns)
 
     def find_holders(rows: pd.DataFrame) -> pd.DataFrame:
+        single = rows["strings"].notna()
+        out = [f(x) for f, x in ((string_holders, rows[single]), (piece_holders, rows[~single])) if len(x)]
+        return pd.DataFrame(sum(out, []), columns=["chunk", "numbers", "from", "to", "holders"])
+
+    def string_holders(rows: pd.DataFrame) -> list[dict]:
+        numbers = np.frombuffer(b"".join(rows["numbers"]), "<u4")
+        first, last = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("first", "last"))
+        order, new = alike(np.frombuffer(b"".join(rows["strings"]), np.uint64).reshape(-1, 2))
+        holder = np.empty(len(order), np.int64)
+        holder[order] = np.minimum.reduceat(first[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+        chunk = np.repeat(rows["chunk"].to_numpy(), rows["numbers"].map(len) // 4)
+        useful = np.flatnonzero(holder < last)
+        split = (useful[x] for x in by_part(chunk[useful]))
+        return [{"chunk": int(chunk[x[0]])} | packed({"numbers": numbers[x], "holders": holder[x]}) for x in split]
+
+    def piece_holders(rows: pd.DataFrame) -> list[dict]:
         sizes = np.frombuffer(b"".join(rows["sizes"]), "<u4").astype(np.int64)
         numbers = np.frombuffer(b"".join(rows["numbers"]), "<u4")
         routes, first, last = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("routes", "first", "last"))
@@ -263,12 +362,13 @@ def unrepeated(
             if len(x):
                 spans = {"numbers": numbers[piece[start[x]]], "from": place[start[x]].astype("<u4"), "to": place[stop[x]].astype("<u4")}
                 out.append({"chunk": int(chunk[x[0]])} | packed(spans | {"holders": holder[start[x]]}))
-        return pd.DataFrame(out, columns=["chunk", "numbers", "from", "to", "holders"])
+        return out
 
     def cut(documents: pa.Table, found: pa.Table) -> pa.Table:
         chunk, found = documents.select(["chunk", "key", "text"]).to_pandas(), found.to_pandas()
-        shared, spans = found[found["routes"].notna()], found[found["holders"].notna()]
-        order, whole, ends, keys, (distinct, of, at, doc) = chunk_pieces(chunk, shared)
+        shared, spans = found[found["places"].notna()], found[found["from"].notna()]
+        singles = found[found["holders"].notna() & found["from"].isna()]
+        order, whole, ends, keys, (distinct, of, at, doc), (strings, string_of, string_at, string_doc) = chunk_pieces(chunk, shared)
         edges = np.zeros(len(whole) + 1, np.int32)
         if len(spans):
             number, start, stop = (np.frombuffer(b"".join(spans[c]), "<u4").astype(np.int64) for c in ("numbers", "from", "to"))
@@ -282,6 +382,12 @@ def unrepeated(
             span, copy = span[later], copy[later]
             np.add.at(edges, at[copy] + start[span], 1)
             np.add.at(edges, at[copy] + stop[span] + match, -1)
+        if len(singles):
+            holder = np.full(len(strings), NOBODY)
+            holder[np.frombuffer(b"".join(singles["numbers"]), "<u4")] = np.frombuffer(b"".join(singles["holders"]), np.int64)
+            later = string_at[keys[string_doc] > holder[string_of]]
+            edges[later] += 1
+            edges[later + match] -= 1
         gone = np.cumsum(edges[:-1]) > 0
         left = np.frombuffer(whole, np.uint8)
         results = []
@@ -294,11 +400,12 @@ def unrepeated(
         out = pa.table({name: pa.array(values, kind) for (name, kind), values in columns})
         return out.append_column("row", documents["row"].take(order)) if whole_rows else out
 
-    met = table.groupBy("chunk").applyInPandas(find_anchors, "part long, chunk long, hashes binary, places binary")
-    shared = stored(met.groupBy("part").applyInPandas(find_shared, "chunk long, places binary, routes binary"), "shared-anchors")
+    met_columns = "part long, chunk long, hashes binary, places binary, counts binary, firsts binary"
+    met = table.groupBy("chunk").applyInPandas(find_anchors, met_columns)
+    shared = stored(met.groupBy("part").applyInPandas(find_shared, "chunk long, places binary, routes binary, firsts binary"), "shared-anchors")
     sent = table.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInPandas(
         send_pieces,
-        "part long, chunk long, numbers binary, routes binary, first binary, last binary, sizes binary, texts binary",
+        "part long, chunk long, numbers binary, routes binary, first binary, last binary, sizes binary, texts binary, strings binary",
     )
     holders = stored(
         sent.groupBy("part").applyInPandas(find_holders, "chunk long, numbers binary, from binary, to binary, holders binary"),

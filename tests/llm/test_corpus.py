@@ -39,8 +39,10 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_passages_equal_brute_force(documents, rows, monkeypatch):
+@pytest.mark.parametrize("crowd", [1, 3, 4096])
+def test_repeated_passages_equal_brute_force(documents, rows, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     first, want = {}, {}
     texts = [(k, (t or "").encode()) for k, t, *_ in rows]
     for k, t in texts:
@@ -56,6 +58,24 @@ def test_repeated_passages_equal_brute_force(documents, rows, monkeypatch):
     assert got == want
 
 
+def test_no_index_holds_all_copies_of_a_common_passage(spark, monkeypatch):
+    # Made-up documents that share one licence line between texts of their own.
+    line = "This text may be copied and shared freely as long as this line stays in place. "
+    own = [" ".join(hashlib.sha256(f"{i} {k}".encode()).hexdigest() for k in range(3)) for i in range(600)]
+    texts = [f"{x} {line}{x[::-1]}" for x in own]
+    index = repeats.earliest_holders
+
+    def small_index(routes, texts, *rest):
+        assert sum(map(len, texts)) < 20_000
+        return index(routes, texts, *rest)
+
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "CROWD", 50, raising=False)
+    monkeypatch.setattr(repeats, "earliest_holders", small_index)
+    found = repeats.unrepeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.n_removed == 0 if r.doc_id == 0 else r.n_removed >= len(line) for r in found)
+
+
 def test_rows_travel_with_their_texts(documents, rows):
     out = repeats.unrepeated(documents.unionAll(documents), whole_rows=True).collect()
     assert all(r.doc_id == r.row.doc_id for r in out)
