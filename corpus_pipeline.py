@@ -42,10 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character of which only a part is left goes as well.  A document may end up empty, and
     a null text comes back as an empty one.
     """
-    found = repeats.unrepeated(docs, whole_rows=True)
-    kept = F.col("kept").cast("string")
-    whole = F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit(""))
-    left = found.select("row.*", F.when(F.col("n_removed") > 0, whole).otherwise(kept).alias("text"))
+    found = repeats.unrepeated(docs, whole_rows=True, whole_characters=True)
+    left = found.select("row.*", F.col("kept").cast("string").alias("text"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -181,7 +181,12 @@ def packed(frame: dict[str, np.ndarray]) -> dict[str, bytes]:
 
 
 def unrepeated(
-    documents: DataFrame, match: int = MATCH_BYTES, key: str = "doc_id", text: str = "text", whole_rows: bool = False
+    documents: DataFrame,
+    match: int = MATCH_BYTES,
+    key: str = "doc_id",
+    text: str = "text",
+    whole_rows: bool = False,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Cut out every byte covered by a ``match``-byte string that also starts in an earlier document.
 
@@ -190,7 +195,8 @@ def unrepeated(
     and never reach across documents.  Returns ``key``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept``, the bytes that are left.  A null text
     is an empty one.  With ``whole_rows``, a struct ``row`` holds the other columns of each
-    document, which spares a join of the texts.
+    document, which spares a join of the texts.  With ``whole_characters``, a character that
+    a cut would split goes as a whole.
 
     1. Each document is reduced to its anchors, and equal anchors meet by hash, one of each
        chunk for all that the chunk holds.
@@ -390,6 +396,11 @@ def unrepeated(
             edges[later + match] -= 1
         gone = np.cumsum(edges[:-1]) > 0
         left = np.frombuffer(whole, np.uint8)
+        if whole_characters and gone.any():
+            begins = np.append((left & 0xC0) != 0x80, True)
+            begins[ends] = begins[0] = True
+            begins = np.flatnonzero(begins)
+            gone = np.repeat(np.logical_or.reduceat(gone, begins[:-1]), np.diff(begins))
         results = []
         for k, a, b in zip(keys.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
             mask = gone[a:b]

@@ -97,6 +97,15 @@ def test_pipeline_stages_keep_clean_rows(spark, data_dir):
     assert corpus_pipeline.drop_benchmark_leaks(spark, kept, root).count() == 5
 
 
+def test_cuts_take_split_characters_and_leave_all_others(spark, data_dir):
+    # Made-up texts; the second one repeats a passage whose last character shares its first byte with another.
+    passage = prose(1, 20)
+    texts = [(1, f"{passage}é"), (2, f"broken \ufffd sign {passage}è end \ufffd")]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in texts], "doc_id long, text string, n_chars long")
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, data_dir).collect()}
+    assert cut == {1: texts[0][1], 2: "broken \ufffd sign  end \ufffd"}
+
+
 def test_simhash_groups_equal_brute_force(documents, rows):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
