@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,45 +17,150 @@ from lapselab.llm.tables import read, stored
 TERM_BYTES = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(128)).lower() + bytes(range(128, 256))
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
-PARTS = 1_000_000_000  # shares are whole numbers of such parts
-# Distinct terms that a task counts before it hands them on.
-COUNTED_TERMS = 500_000
-
-
-def term_counts(documents: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and holding documents ``holders`` of each term in each group.
-
-    Every group also has a row with a null term, so groups without terms are kept.
-    """
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        occurrences, holders, groups = Counter(), Counter(), set()
-
-        def counted() -> pd.DataFrame:
-            rows = [(*g, t.decode(), n, holders[g, t]) for (g, t), n in occurrences.items()]
-            return pd.DataFrame(rows + [(*g, None, 0, 0) for g in groups], columns=["lang", "source", "term", "n", "holders"])
-
+# Shares of terms are whole numbers of billionths, found three digits at a time so that no product outgrows a long.
+STEP, STEPS = 1000, 3
+# Terms that a task counts at once, and distinct terms and counts that it keeps before it hands them on.
+BLOCK, DISTINCT_TERMS, KEPT_COUNTS = 1 << 20, 1 << 18, 1 << 21
+# Rows of one prefix tree.
+TREE_ROWS = 50_000
+LOW = (1 << 32) - 1
+COUNTS = "lang string, term string, holders long, marks array<long>, counts array<long>"
+
+
+class Numbers(dict):
+    """Numbers terms in order of their first appearance."""
+
+    def __missing__(self, term: bytes) -> int:
+        self[term] = number = len(self)
+        return number
+
+
+def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, and the sums of each one's values."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)) if len(keys) else order
+    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
+
+
+class TermCounter:
+    """Occurrences and holding documents of each term in each group of texts."""
+
+    def __init__(self):
+        self.groups: dict[tuple[str, int], int] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.terms, self.met, self.owner, self.waiting = Numbers(), [], [], 0
+        self.found = [np.zeros(0, np.int64)] * 3  # group and term, occurrences, holders
+
+    def add(self, lang: str, mark: int, text: bytes) -> None:
+        terms = text.translate(TERM_BYTES).split()
+        self.met.append(np.fromiter(map(self.terms.__getitem__, terms), np.int64, len(terms)))
+        self.owner.append(self.groups.setdefault((lang, mark), len(self.groups)))
+        self.waiting += len(terms)
+        if self.waiting > BLOCK:
+            self.count()
+
+    def count(self) -> None:
+        if self.waiting:
+            document = np.repeat(np.arange(len(self.met)), [len(x) for x in self.met])
+            pairs, n = np.unique((document << 32) | np.concatenate(self.met), return_counts=True)
+            keys = (np.array(self.owner)[pairs >> 32] << 32) | (pairs & LOW)
+            new = summed(keys, n, np.ones_like(n))
+            self.found = summed(*[np.concatenate(x) for x in zip(self.found, new)])
+        self.met, self.owner, self.waiting = [], [], 0
+
+    def full(self) -> bool:
+        return len(self.terms) > DISTINCT_TERMS or len(self.found[0]) > KEPT_COUNTS
+
+    def rows(self) -> pa.RecordBatch:
+        """One row for each language and term, with the counts of its groups."""
+        self.count()
+        keys, n, holders = self.found
+        langs, marks = [g[0] for g in self.groups], np.array([g[1] for g in self.groups], np.int64)
+        names = sorted(set(langs))
+        lang = np.array([names.index(x) for x in langs], np.int64)[keys >> 32] if len(keys) else keys
+        both = (lang << 32) | (keys & LOW)
+        order = np.argsort(both, kind="stable")
+        both = both[order]
+        first = np.flatnonzero(np.diff(both, prepend=-1))
+        terms = pa.array(list(self.terms), pa.binary()).cast(pa.string())
+        group = keys[order] >> 32
+        result = counted_rows(
+            pa.array(names, pa.string()).take(pa.array(both[first] >> 32)),
+            terms.take(pa.array(both[first] & LOW)),
+            np.add.reduceat(holders[order], first) if len(first) else first,
+            np.append(first, len(both)),
+            marks[group] if len(group) else group,
+            n[order],
+        )
+        self.forget()
+        return result
+
+
+def counted_rows(lang: pa.Array, term: pa.Array, holders: np.ndarray, ends: np.ndarray, marks: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    ends = pa.array(ends, pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x, pa.int64())) for x in (marks, counts)]
+    return pa.RecordBatch.from_arrays([lang, term, pa.array(holders, pa.int64()), *lists], ["lang", "term", "holders", "marks", "counts"])
+
+
+def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counter = TermCounter()
+    for batch in batches:
+        for lang, mark, text in zip(*(batch[c] for c in ("lang", "mark", "text"))):
+            counter.add(lang.as_py(), mark.as_py(), text.as_buffer().to_pybytes())
+            if counter.full():
+                yield counter.rows()
+    yield counter.rows()
+
+
+def merged(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Add up neighbouring rows of one language and term; sources are put in order of their marks."""
+    new = np.ones(len(rows), bool)
+    new[1:] = np.logical_or(*(pc.not_equal(rows[c][1:], rows[c][:-1]).to_numpy(zero_copy_only=False) for c in ("lang", "term")))
+    first = np.flatnonzero(new)
+    row = np.repeat(np.cumsum(new) - 1, pc.list_value_length(rows["marks"]).to_numpy())
+    marks, source = np.unique(rows["marks"].flatten().to_numpy(), return_inverse=True)
+    keys, n = summed(row * max(len(marks), 1) + source, rows["counts"].flatten().to_numpy())
+    row, source = np.divmod(keys, max(len(marks), 1))
+    ends = np.searchsorted(row, np.arange(len(first) + 1))
+    at = pa.array(first)
+    return counted_rows(rows["lang"].take(at), rows["term"].take(at), np.add.reduceat(rows["holders"].to_numpy(), first), ends, marks[source], n)
+
+
+def common_terms(documents: DataFrame, least_documents: int) -> DataFrame:
+    """Terms in enough documents of their language, with their counts in each source that uses them."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None  # the last term may go on in the next batch
         for batch in batches:
-            for group, texts in batch.groupby(["lang", "source"], sort=False)["text"]:
-                groups.add(group)
-                for text in texts:
-                    for term, n in Counter(text.encode().translate(TERM_BYTES).split()).items():
-                        occurrences[group, term] += n
-                        holders[group, term] += 1
-            if len(occurrences) > COUNTED_TERMS:
-                yield counted()
-                occurrences.clear(), holders.clear(), groups.clear()
-        yield counted()
+            if len(batch):
+                rows = merged(batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0])
+                rest = rows[-1:]
+                yield rows[:-1].filter(pc.greater_equal(rows[:-1]["holders"], least_documents))
+        if rest is not None:
+            yield rest.filter(pc.greater_equal(rest["holders"], least_documents))
 
-    rows = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    found = rows.mapInPandas(count, "lang string, source string, term string, n long, holders long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("holders").alias("holders"))
+    counted = documents.mapInArrow(count_terms, COUNTS)
+    return counted.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge, COUNTS)
 
 
 def share(n: str, total: str, terms: str) -> F.Column:
-    """Smoothed share of a term in PARTS parts: exact, as counts may exceed what a long times PARTS holds."""
-    whole = f"cast({PARTS} as decimal(38, 0)) * ({n} + 2)"
-    return F.expr(f"1 + ({whole} div ({total} + 2 * {terms}))")
+    """Smoothed share of a term, in billionths."""
+    whole, value, rest = f"({total} + 2 * {terms})", "0", f"({n} + 2)"
+    for _ in range(STEPS):
+        value, rest = f"({value} * {STEP} + {rest} * {STEP} div {whole})", f"({rest} * {STEP} % {whole})"
+    return F.expr(f"1 + {value}")
+
+
+def shares(n: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The same for arrays, where ``whole`` is the total with what smoothing adds."""
+    value, rest = np.zeros_like(n), n + 2
+    for _ in range(STEPS):
+        digits, rest = np.divmod(rest * STEP, whole)
+        value = value * STEP + digits
+    return 1 + value
 
 
 def distance(p: str, q: str) -> F.Column:
@@ -62,25 +168,21 @@ def distance(p: str, q: str) -> F.Column:
 
 
 class PatternTree:
-    """Prefix tree over rows of (source, share) steps, read in sorted order.
+    """Prefix tree over terms' rows of (source, count) steps.
 
     Rows that begin with the same steps share the nodes of these steps, so whatever
     concerns a node and one above it is computed once for all of them.
     """
 
-    def __init__(self, rows: pd.DataFrame):
-        depth = rows["sources"].map(len).to_numpy()
-        self.depth = depth
-        at = np.repeat(np.arange(len(rows)), depth), np.concatenate([np.arange(d) for d in depth])
-        self.steps = {}
-        for name in ("sources", "shares", "unused"):
-            grid = np.full((len(rows), int(depth.max())), -1, np.int64)
-            grid[at] = np.concatenate(rows[name].to_numpy())
-            self.steps[name] = grid
-        differs = (self.steps["sources"][1:] != self.steps["sources"][:-1]) | (self.steps["shares"][1:] != self.steps["shares"][:-1])
-        self.new = np.ones((len(rows), int(depth.max())), bool)  # a node begins here
-        self.new[1:] = np.logical_or.accumulate(differs, axis=1)
-        self.times = rows["times"].to_numpy()
+    def __init__(self, sources: list[np.ndarray], counts: list[np.ndarray], times: np.ndarray):
+        depth = np.fromiter(map(len, sources), np.int64, len(sources))
+        row, step = np.repeat(np.arange(len(depth)), depth), np.concatenate([np.arange(d) for d in depth.tolist()])
+        grid = np.full((len(depth), int(depth.max()), 2), -1, np.int64)
+        grid[row, step] = np.stack([np.concatenate(sources), np.concatenate(counts)], axis=1)
+        order = np.lexsort(grid.reshape(len(depth), -1).T[::-1])
+        self.steps, self.depth, self.times = grid[order], depth[order], times[order]
+        self.new = np.ones(grid.shape[:2], bool)  # a node begins here
+        self.new[1:] = np.logical_or.accumulate((self.steps[1:] != self.steps[:-1]).any(axis=2), axis=1)
 
     def nodes(self, level: int) -> tuple[np.ndarray, np.ndarray]:
         """First rows of the nodes at a level, and how many terms run through each."""
@@ -88,34 +190,55 @@ class PatternTree:
         first = np.flatnonzero(self.new[here, level])
         return here[first], np.add.reduceat(self.times[here], first)
 
-    def corrections(self) -> Iterator[pd.DataFrame]:
-        """What the terms that two sources both use add to the distance summed source by source."""
+    def corrections(self, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What terms that two sources both use add to the distance summed source by source.
+
+        ``whole`` is each source's total.  Returns the numbers of both sources and the sum.
+        """
 
         def f(p: np.ndarray, q: np.ndarray) -> np.ndarray:
             return (p - q) * (p - q) // (p + q)
 
+        unused = shares(np.zeros_like(whole), whole)
+        total = [np.zeros(0, np.int64)] * 2
         for low in range(1, self.new.shape[1]):
             rows, times = self.nodes(low)
-            b, q, q0 = (self.steps[c][rows, low, None] for c in ("sources", "shares", "unused"))
-            a, p, p0 = (self.steps[c][rows, :low] for c in ("sources", "shares", "unused"))  # the nodes above
+            b, n = self.steps[rows, low, None].transpose(2, 0, 1)
+            a, above = self.steps[rows, :low].transpose(2, 0, 1)
+            p, q, p0, q0 = shares(above, whole[a]), shares(n, whole[b]), unused[a], unused[b]
             value = times[:, None] * (f(p, q) - f(p, q0) - f(p0, q) + f(p0, q0))
-            yield pd.DataFrame({"a": a.ravel(), "b": np.repeat(b.ravel(), low), "value": value.ravel()})
+            new = summed((a * len(whole) + b).ravel(), value.ravel())
+            total = summed(*[np.concatenate(x) for x in zip(total, new)])
+        return *np.divmod(total[0], len(whole)), total[1]
 
 
-def shared_terms(patterns: DataFrame) -> DataFrame:
-    """Sum the corrections of all sorted term rows: ``lang``, ``a``, ``b``, ``value``."""
+def shared_terms(used: DataFrame, groups: DataFrame) -> DataFrame:
+    """Corrections of all pairs of sources that share terms: ``lang``, ``a``, ``b``, ``value``.
 
-    def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for batch in batches:
-            for lang, rows in batch.groupby("lang", sort=False):
-                for part in PatternTree(rows).corrections():
-                    part = part.groupby(["a", "b"], as_index=False)["value"].sum().assign(lang=lang)
-                    total = part if total is None else pd.concat([total, part]).groupby(["lang", "a", "b"], as_index=False)["value"].sum()
-        if total is not None:
-            yield total[["lang", "a", "b", "value"]]
+    Terms with equal counts are one row of a tree.  The rows of a language are spread over
+    trees of bounded size.
+    """
 
-    return patterns.mapInPandas(grow, "lang string, a long, b long, value long").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    def grow(rows: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame(columns=["lang", "a", "b", "value"])
+        sources = sources.sort_values("mark")
+        marks, whole = sources["mark"].to_numpy(), (sources["total"] + 2 * sources["terms"]).to_numpy()
+        at = [np.searchsorted(marks, x) for x in rows["marks"]]
+        a, b, value = PatternTree(at, rows["counts"].tolist(), rows["times"].to_numpy()).corrections(whole)
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "a": marks[a], "b": marks[b], "value": value})
+
+    patterns = used.where(F.size("marks") > 1).groupBy("lang", "marks", "counts").agg(F.count("*").alias("times"))
+    trees = groups.groupBy("lang").agg(F.ceil(F.max("terms") / TREE_ROWS).alias("trees"))
+    patterns = patterns.join(trees, "lang").withColumn("tree", F.pmod(F.xxhash64("marks", "counts"), F.col("trees")))
+    beside = groups.join(trees.where("trees > 0"), "lang").withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)))
+    found = (
+        patterns.select("lang", "tree", "marks", "counts", "times")
+        .groupBy("lang", "tree")
+        .cogroup(beside.select("lang", "tree", "mark", "total", "terms").groupBy("lang", "tree"))
+        .applyInPandas(grow, "lang string, a long, b long, value long")
+    )
+    return found.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -132,62 +255,55 @@ def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMEN
     No documents give no rows.
 
     Most terms are used by few sources.  The distance of two sources is therefore first taken
-    as if no term were used by both, from how many terms of each have which share.  A prefix
-    tree over the terms' rows of sources then corrects it for terms that both use.
+    as if no term were used by both, from how many terms of each have which count.  Prefix
+    trees over the terms' rows of counts then correct it for terms that both use.
     """
-    counts = stored(term_counts(documents), "term-counts")
-    kept = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("n"), F.sum("holders").alias("holders"))
-    kept = kept.where(F.col("holders") >= least_documents).drop("holders")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
-    used = stored(
-        counts.join(kept.withColumnRenamed("n", "lang_n"), ["lang", "term"]).select("lang", "source", "term", "n", "lang_n"), "used-terms"
+    rows = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    rows = rows.withColumn("mark", F.xxhash64("source"))
+    used = stored(common_terms(rows.select("lang", "mark", "text"), least_documents), "common-terms")
+    uses = (
+        used.withColumn("lang_n", F.expr("aggregate(counts, 0L, (a, b) -> a + b)"))
+        .select("lang", "term", "lang_n", F.explode(F.arrays_zip("marks", "counts")).alias("use"))
+        .select("lang", "term", "lang_n", F.col("use.marks").alias("mark"), F.col("use.counts").alias("n"))
     )
-    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    order = Window.partitionBy("lang").orderBy("source")
+    totals = uses.groupBy("lang", "mark").agg(F.sum("n").alias("total"))
+    langs = used.groupBy("lang").agg(F.count("*").alias("terms"), F.sum(F.expr("aggregate(counts, 0L, (a, b) -> a + b)")).alias("lang_total"))
     groups = stored(
-        counts.where("term is null")
-        .select("lang", "source")
-        .join(totals, ["lang", "source"], "left")
+        rows.select("lang", "source", "mark")
+        .distinct()
+        .join(totals, ["lang", "mark"], "left")
         .join(langs, "lang", "left")
         .fillna(0, ["total", "terms", "lang_total"])
-        .withColumn("number", F.row_number().over(order).cast("long"))
-        .withColumn("unused", F.when(F.col("terms") > 0, share("0", "total", "terms")).otherwise(1)),
+        .withColumn("unused", F.when(F.col("terms") > 0, share("0L", "total", "terms")).otherwise(1)),
         "sources",
     )
-    shares = used.join(groups, ["lang", "source"]).withColumn("p", share("n", "total", "terms"))
+    both = shared_terms(used, groups)
 
-    step = F.struct("number", "p", "unused")
-    patterns = (
-        shares.groupBy("lang", "term")
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .groupBy("lang", "steps")
-        .agg(F.count("*").alias("times"))
-        .repartition("lang", F.slice("steps", 1, 2))
-        .sortWithinPartitions("lang", "steps")
-        .select("lang", "times", *[F.col(f"steps.{c}").alias(to) for c, to in (("number", "sources"), ("p", "shares"), ("unused", "unused"))])
-    )
-    both = shared_terms(patterns)
-    both = both.unionAll(both.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
-
-    first = groups.select("lang", "source", "terms", F.col("number").alias("a"), F.col("unused").alias("p0"))
-    second = groups.select("lang", F.col("source").alias("item"), F.col("number").alias("b"), F.col("unused").alias("q0"))
+    first = groups.select("lang", "source", "terms", F.col("mark").alias("a"), F.col("unused").alias("p0"))
+    second = groups.select("lang", F.col("source").alias("item"), F.col("mark").alias("b"), F.col("unused").alias("q0"))
     pairs = first.join(second, "lang").where("a <> b")
-    # Terms that only one of two sources uses, by their share in it.
-    alone = shares.groupBy("lang", F.col("number").alias("a"), F.col("unused").alias("p0"), "p").agg(F.count("*").alias("times"))
+    # Terms that only one of two sources uses, by their count in it.
     alone = (
-        alone.join(second, "lang")
+        uses.groupBy("lang", "mark", "n")
+        .agg(F.count("*").alias("times"))
+        .join(groups, ["lang", "mark"])
+        .select("lang", F.col("mark").alias("a"), F.col("unused").alias("p0"), share("n", "total", "terms").alias("p"), "times")
+        .join(second, "lang")
         .where("a <> b")
         .groupBy("lang", "a", "b")
         .agg(F.sum(F.col("times") * (distance("p", "q0") - distance("p0", "q0"))).alias("value"))
     )
-    alone = alone.unionAll(alone.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
-    more = alone.unionAll(both).groupBy("lang", "a", "b").agg(F.sum("value").alias("more"))
+    more = alone.unionAll(both)
+    more = more.unionAll(more.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
+    more = more.groupBy("lang", "a", "b").agg(F.sum("value").alias("more"))
     by_pair = pairs.join(more, ["lang", "a", "b"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item",
         (F.col("terms") * distance("p0", "q0") + F.coalesce("more", F.lit(0))).alias("value"),
     )
     by_term = (
-        shares.withColumn("q", share("lang_n", "lang_total", "terms"))
+        uses.join(groups, ["lang", "mark"])
+        .withColumn("p", share("n", "total", "terms"))
+        .withColumn("q", share("lang_n", "lang_total", "terms"))
         .where("p > q")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), distance("p", "q").alias("value"))
     )
