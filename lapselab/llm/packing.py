@@ -17,13 +17,15 @@ from lapselab.llm.tables import numbered, read, slice_of, stored
 
 # Words whose ids a Python worker remembers; beyond it, it starts anew.
 REMEMBERED_WORDS = 500_000
+# New words that run through the tokenizer as one text, and characters of text whose words are looked up together.
+RUN_WORDS, BLOCK_CHARS = 300, 1 << 22
 
 
 class WordEncoder:
-    """Token ids of texts, looked up word by word.
+    """Token ids of texts, as bytes, looked up word by word.
 
     For tokenizers that drop white space, so that a text's ids are those of its words in
-    a row.  Each distinct word runs through the tokenizer once.
+    a row.  Each distinct word runs through the tokenizer once, together with others.
     """
 
     def __init__(self, path: str):
@@ -31,43 +33,24 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)  # of the ids of each word, after a 0
-        self.used = 0
+        self.ids: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        first, total = len(self.places), int(lengths.sum())
-        while len(self.ids) < self.used + total:
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.ends) < first + len(words) + 1:
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[self.used : self.used + total] = np.fromiter((i for x in ids for i in x), np.uint32, total)
-        self.ends[first + 1 : first + len(words) + 1] = self.used + np.cumsum(lengths)
-        self.places.update(zip(words, range(first, first + len(words))))
-        self.used += total
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.encode().split()
-        if not words:
-            return np.zeros(0, np.uint32)
-        if len(self.places) > REMEMBERED_WORDS:
-            self.forget()
-        places = self.places
-        new = [w for w in dict.fromkeys(words) if w not in places]
-        if new:
-            self.learn(new)
-        at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-        starts, ends = self.ends[at], self.ends[at + 1]
-        lengths = ends - starts
-        before = np.cumsum(lengths) - lengths
-        return self.ids[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
+        runs = [words[i : i + RUN_WORDS] for i in range(0, len(words), RUN_WORDS)]
+        found = self.tokenizer.encode_batch([b" ".join(run).decode() for run in runs], add_special_tokens=False)
+        for run, tokens in zip(runs, found):
+            ids = np.array(tokens.ids, "<u4").tobytes()
+            starts = np.cumsum([0, *(len(w.decode()) + 1 for w in run)])  # in characters, as the tokenizer counts
+            ends = 4 * np.searchsorted([start for start, _ in tokens.offsets], starts)
+            self.ids.update((w, ids[a:b]) for w, a, b in zip(run, ends.tolist(), ends[1:].tolist()))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        found = [text.encode().split() for text in texts]
+        if len(self.ids) > REMEMBERED_WORDS:
+            self.ids.clear()
+        if new := set().union(*found).difference(self.ids):
+            self.learn(list(new))
+        return [b"".join(map(self.ids.__getitem__, words)) for words in found]
 
 
 @lru_cache(maxsize=1)
@@ -85,15 +68,17 @@ def cut_documents(
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer)
+        encoder, end = word_encoder(tokenizer), np.array(end_id, "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc, value in zip(batch["key"], batch["text"]):
-                ids = np.append(encoder.encode(value or ""), np.uint32(end_id)).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start : start + capacity].tobytes()
-                    rows.append((doc, piece, start, len(part) // 4, zlib.crc32(part), part))
-            yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32", "ids"])
+            texts = batch["text"].fillna("")
+            for _, block in texts.groupby(texts.str.len().cumsum() // BLOCK_CHARS):
+                rows = []
+                for doc, ids in zip(batch["key"][block.index], encoder.encode(block.tolist())):
+                    ids += end
+                    for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
+                        part = ids[4 * start : 4 * (start + capacity)]
+                        rows.append((doc, piece, start, len(part) // 4, zlib.crc32(part), part))
+                yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32", "ids"])
 
     kind = documents.schema[key].dataType.simpleString()
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
