@@ -19,8 +19,12 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 # Documents are handled in chunks of about so many bytes of text.
 CHUNK_BYTES = 4 << 20
+# Files that the texts are stored in at most; each then holds several chunks.
+MOST_BUCKETS = 50_000
 # Anchors that were first met within so many bytes of each other share a route.
 ROUTE_BYTES = 128
+# An index holds whole routes of about so many bytes, and never two routes beyond that.
+INDEX_BYTES = 1 << 20
 # Around anchors that occur more often, strings meet one by one: an index of all would grow with the corpus.
 CROWD = 4096
 CROWDED = 0  # their route
@@ -166,16 +170,27 @@ def earliest_holders(
     np.maximum.at(high, route[of], last)
     several = np.flatnonzero((count > 1)[route] & (low < high)[route])
     holders = [np.full(max(len(t) - match + 1, 0), o) for (_, t), o in zip(distinct, owner.tolist())]
-    if several.size:
-        chosen = [distinct[i][1] for i in several.tolist()]
-        found = RunIndex(chosen, owner[several], match).earliest(chosen, NOBODY)
+    for part in indexed_together(several, route, np.array([len(t) for _, t in distinct])):
+        chosen = [distinct[i][1] for i in part.tolist()]
+        found = RunIndex(chosen, owner[part], match).earliest(chosen, NOBODY)
         at = 0
-        for i, text in zip(several.tolist(), chosen):
+        for i, text in zip(part.tolist(), chosen):
             holders[i] = found[at : at + len(holders[i])]
             at += len(text)
     return [holders[i] for i in of.tolist()]
 
 
+def indexed_together(chosen: np.ndarray, route: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Deal the chosen texts to indexes of about INDEX_BYTES, all texts of a route to one."""
+    if not len(chosen):
+        return []
+    chosen = chosen[np.argsort(route[chosen], kind="stable")]
+    begins = np.diff(route[chosen], prepend=-1) != 0
+    total = np.cumsum(sizes[chosen])
+    nth = total[np.maximum.accumulate(np.arange(len(chosen)) * begins)] // INDEX_BYTES  # told by a route's first text
+    return np.split(chosen, np.flatnonzero(np.diff(nth)) + 1)
+
+
 def packed(frame: dict[str, np.ndarray]) -> dict[str, bytes]:
     return {name: values.tobytes() for name, values in frame.items()}
 
@@ -218,15 +233,17 @@ def unrepeated(
     )
     size = source.agg(F.sum(F.length("text"))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
+    buckets = min(chunks, MOST_BUCKETS)
     name = f"chunks_{uuid.uuid4().hex}"
     (
         source.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks)))
-        .repartition(chunks, "chunk")
-        .write.bucketBy(chunks, "chunk")
+        .repartition(buckets, "chunk")
+        .write.bucketBy(buckets, "chunk")
         .option("path", new_workspace(spark, "chunks"))
         .saveAsTable(name)
     )
     rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name; the files stay for the steps below
     table = rows.select("chunk", "key", "text")
 
     def find_anchors(chunk: pd.DataFrame) -> pd.DataFrame:

@@ -43,6 +43,8 @@ def nothing(spark):
 def test_repeated_passages_equal_brute_force(documents, rows, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 500 * crowd)
+    monkeypatch.setattr(repeats, "MOST_BUCKETS", 3)
     first, want = {}, {}
     texts = [(k, (t or "").encode()) for k, t, *_ in rows]
     for k, t in texts:
@@ -56,6 +58,19 @@ def test_repeated_passages_equal_brute_force(documents, rows, monkeypatch, crowd
         want[k] = (int(gone.sum()), bytes(np.frombuffer(t, np.uint8)[~gone]))
     got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeats.unrepeated(documents).collect()}
     assert got == want
+    assert not [t for t in documents.sparkSession.catalog.listTables() if t.name.startswith("chunks_")]
+
+
+def test_indexes_hold_whole_routes_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 1000)
+    random = np.random.default_rng(1)
+    route, sizes = random.integers(0, 200, 2000), random.integers(50, 70, 2000)
+    chosen = np.flatnonzero(random.random(2000) < 0.7)
+    parts = repeats.indexed_together(chosen, route, sizes)
+    assert sorted(np.concatenate(parts).tolist()) == chosen.tolist()
+    assert sum(len(set(route[x].tolist())) for x in parts) == len(set(route[chosen].tolist()))
+    longest = max(int(sizes[chosen[route[chosen] == r]].sum()) for r in set(route.tolist()))
+    assert max(int(sizes[x].sum()) for x in parts) <= 1000 + longest
 
 
 def test_no_index_holds_all_copies_of_a_common_passage(spark, monkeypatch):
