@@ -15,6 +15,7 @@ from lapselab.operators.asof import asof_join
 from lapselab.plans.panel import Panel
 from lapselab.session import new_workspace
 from lapselab.sinks import predictions as sink
+from lapselab.sinks.tables import write_table
 from lapselab.sources.tables import Tables
 
 SCORE_KEYS = ["event_date", "customer_id", "policy_id", "target"]
@@ -247,7 +248,13 @@ def save_predictions(spark: SparkSession, root: str, run_month: dt.date = dt.dat
     prior = Tables(spark, root).prior_scores
     table = sink.PredictionTable(spark, new_workspace(spark, "predictions"))
     table.create_from(prior)
-    batch = (
+    table.replace_month(run_month, even_scores(prior, run_month))
+    return table.read()
+
+
+def even_scores(prior: DataFrame, run_month: dt.date) -> DataFrame:
+    """A batch for ``run_month`` that gives everything scored in February 2021 the score 0.5."""
+    return (
         prior.where(F.col("event_date") == F.lit(dt.date(2021, 2, 1)))
         .select("customer_id", "policy_id", "target")
         .distinct()
@@ -261,5 +268,29 @@ def save_predictions(spark: SparkSession, root: str, run_month: dt.date = dt.dat
             F.lit(0.5).alias("score"),
         )
     )
-    table.replace_month(run_month, batch)
-    return table.read()
+
+
+def prediction_versions(spark: SparkSession, root: str, corrected: dt.date = dt.date(2021, 3, 1)) -> DataFrame:
+    """What each version of the prediction table holds, month by month.
+
+    Every run month of the stored scores is published as a version of its own, in order; a
+    last run then replaces the month ``corrected``.  All versions are read back afterwards.
+    """
+    prior = Tables(spark, root).prior_scores
+    work = new_workspace(spark, "prediction-versions")
+    clean = write_table(dedupe_scores(prior).select(*sink.COLUMNS), f"{work}/scores", ["event_date"])
+    table = sink.PredictionTable(spark, f"{work}/table")
+    for month in sorted(r[0] for r in clean.select("event_date").distinct().collect()):
+        table.replace_month(month, clean.where(F.col("event_date") == F.lit(month)))
+    table.replace_month(corrected, even_scores(prior, corrected))
+    versions = table.versions()
+    held = None
+    for version in versions:
+        one = table.read(version).groupBy("event_date").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(~is_missing(F.col("score"), True)).alias("scored"),
+            F.max("scored_at").alias("last_scored_at"),
+        )
+        one = one.select(F.lit(version).alias("version"), "*", F.lit(version == versions[-1]).alias("current"))
+        held = one if held is None else held.unionByName(one)
+    return held

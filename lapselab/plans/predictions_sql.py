@@ -102,3 +102,24 @@ SELECT * FROM prior_scores WHERE event_date <> DATE '2021-03-01'
 UNION ALL
 SELECT DISTINCT DATE '2021-03-01', TIMESTAMP '2021-03-20 00:00:00', customer_id, policy_id, '0.3.0', target, 0.5
 FROM prior_scores WHERE event_date = DATE '2021-02-01'"""
+
+PREDICTION_VERSIONS = f"""WITH {DEDUPE},
+runs AS (
+  SELECT event_date AS run, row_number() OVER (ORDER BY event_date)::INTEGER AS version
+  FROM (SELECT DISTINCT event_date FROM deduped)
+),
+months AS (
+  SELECT event_date, count(*) AS rows, count(*) FILTER (score IS NOT NULL AND NOT isnan(score)) AS scored,
+    max(scored_at) AS last_scored_at
+  FROM deduped GROUP BY event_date
+),
+corrected AS (
+  SELECT DATE '2021-03-01' AS event_date, count(*) AS rows, count(*) AS scored, TIMESTAMP '2021-03-20 00:00:00' AS last_scored_at
+  FROM (SELECT DISTINCT customer_id, policy_id, target FROM prior_scores WHERE event_date = DATE '2021-02-01')
+  HAVING count(*) > 0
+),
+newest AS (SELECT coalesce(max(version), 0) + 1 AS version FROM runs)
+SELECT version, m.*, false AS current FROM runs JOIN months m ON m.event_date <= run
+UNION ALL
+SELECT version, h.*, true FROM newest,
+  (SELECT * FROM months WHERE event_date <> DATE '2021-03-01' UNION ALL SELECT * FROM corrected) h"""

@@ -1,53 +1,26 @@
-"""Key merges into Parquet tables partitioned by month, rewriting only touched partitions."""
+"""Key merges into tables by month; only the touched months are read and written."""
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lapselab.session import path_exists
-from lapselab.sinks.tables import clustered_for_write
+from lapselab.sinks.tables import write_table
+from lapselab.sinks.versions import VersionedTable
 
 
-class MonthPartitionedTable:
-    """A table partitioned by ``partition_col``; merges replace only the partitions they touch.
+class MonthPartitionedTable(VersionedTable):
+    """A table whose merges publish all touched months at once.
 
-    A merge stages its input, reads the touched partitions, resolves old and new
-    rows with ``resolve`` and stages the result before overwriting those
-    partitions (dynamic partition overwrite), so the table is never read and
-    written in one job.  The number of touched partitions is bounded by the
-    calendar months in the batch.
+    The number of touched months is bounded by the calendar.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_col: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_col = partition_col
-
-    def _staging(self) -> str:
-        return f"{self.path}.staging-{uuid.uuid4().hex}"
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-
-    def _stage_frame(self, df: DataFrame) -> DataFrame:
-        path = self._staging()
-        df.select(*self.schema.names).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
-
     def overwrite(self, df: DataFrame) -> None:
-        ordered = clustered_for_write(df.select(*self.schema.names), [self.partition_col])
-        ordered.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
+        self.publish(df)
 
     def merge(
         self,
@@ -56,38 +29,24 @@ class MonthPartitionedTable:
         deletes: DataFrame | None = None,
         keys: list[str] | None = None,
     ) -> list:
-        """Applies ``resolve(current_rows, new_rows)`` on the touched partitions; returns them.
+        """Publish ``resolve(current_rows, new_rows)`` of the touched months; returns these.
 
-        ``deletes`` (rows carrying ``keys`` and the partition column) are removed,
+        ``deletes`` (rows carrying ``keys`` and the month column) are removed,
         keys matching NULL to NULL.
         """
-        staged = self._stage_frame(upserts)
-        touched = staged.select(self.partition_col)
+        staging = os.path.join(self.path, "staging", uuid.uuid4().hex)
+        staged = write_table(upserts.select(*self.schema.names), staging)
+        touched = staged.select(self.month_col)
         if deletes is not None:
-            gone = deletes.select(*keys, self.partition_col)
-            gone_path = self._staging() + "-deletes"
-            gone.write.mode("overwrite").parquet(gone_path)
-            gone = self.spark.read.parquet(gone_path)
-            touched = touched.unionByName(gone.select(self.partition_col))
+            gone = write_table(deletes.select(*keys, self.month_col), f"{staging}-deletes")
+            touched = touched.unionByName(gone.select(self.month_col))
         months = [r[0] for r in touched.distinct().collect()]
         if not months:
             return []
-        current = self.read().where(F.col(self.partition_col).isin(months))
+        current = self.read(months=months)
         if deletes is not None:
-            cond = [current[k].eqNullSafe(gone[k]) for k in keys]
-            current = current.join(gone, cond, "left_anti")
-        merged = self._stage_frame(resolve(current, staged))
-        (
-            clustered_for_write(merged, [self.partition_col]).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_col)
-            .parquet(self.path)
-        )
-        # Dynamic overwrite leaves a month as it was if no row of it remains.
-        left = {r[0] for r in merged.select(self.partition_col).distinct().collect()}
-        for month in set(months) - left:
-            folder = f"{self.path}/{self.partition_col}={month}"
-            merged.drop(self.partition_col).limit(0).write.mode("overwrite").parquet(folder)
+            current = current.join(gone, [current[k].eqNullSafe(gone[k]) for k in keys], "left_anti")
+        self.publish(resolve(current, staged), months)
         return months
 
 

@@ -1,55 +1,42 @@
-"""The prediction table: Parquet partitioned by run month, one month replaced at a time."""
+"""The prediction table: scores by run month, one month replaced at a time."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapselab.sinks.tables import clustered_for_write
+from lapselab.sinks.tables import write_table
+from lapselab.sinks.versions import VersionedTable
 from lapselab.sources.schemas import PRIOR_SCORES
 
 COLUMNS = [f.name for f in PRIOR_SCORES.fields]
 
 
-class PredictionTable:
+class PredictionTable(VersionedTable):
     """Long-form scores (event_date, scored_at, keys, model_version, target, score).
 
-    Replacing a month overwrites that month's partition folder only, so an empty
-    batch clears the month and reruns leave the table unchanged.  The batch is
-    written to a staging folder first: it may be derived from the table itself.
+    Each run publishes a new version in which its month is replaced: an empty batch clears
+    the month, and reruns leave the rows unchanged.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._staged = 0
-
-    def _partition(self, month: dt.date) -> str:
-        return os.path.join(self.path, f"event_date={month.isoformat()}")
+        super().__init__(spark, path, PRIOR_SCORES, "event_date")
 
     def create_from(self, rows: DataFrame) -> None:
-        ordered = clustered_for_write(rows.select(*COLUMNS), ["event_date"], ["target", "policy_id"])
-        ordered.write.mode("overwrite").partitionBy("event_date").parquet(self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(PRIOR_SCORES).parquet(self.path).select(*COLUMNS)
+        self.publish(rows)
 
     def replace_month(self, month: dt.date, batch: DataFrame) -> int:
         """Replace month ``month`` with ``batch``; rows of other months are rejected.
 
-        Returns the number of rejected rows, which are kept beside the table.
+        Returns the number of rejected rows, which are kept beside the table until the
+        month is replaced again.
         """
-        self._staged += 1
-        staging = f"{self.path}.staging-{self._staged}"
-        batch.select(*COLUMNS).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(PRIOR_SCORES).parquet(staging)
-        in_month = F.col("event_date") == F.lit(month)
-        rejected = staged.where(~in_month | F.col("event_date").isNull())
-        n_rejected = rejected.count()
-        if n_rejected:
-            rejected.write.mode("append").parquet(f"{self.path}.rejected")
-        staged.where(in_month).drop("event_date").write.mode("overwrite").parquet(self._partition(month))
-        return n_rejected
+        staged = write_table(batch.select(*COLUMNS), os.path.join(self.path, "staging", uuid.uuid4().hex))
+        in_month = F.col("event_date").eqNullSafe(F.lit(month))
+        rejected = write_table(staged.where(~in_month), os.path.join(self.path, "rejected", month.isoformat())).count()
+        self.publish(staged.where(in_month), [month])
+        return rejected

@@ -17,6 +17,7 @@ CASES = {
     "score_drift": (predictions.score_drift, predictions_sql.SCORE_DRIFT),
     "prediction_completeness": (predictions.prediction_completeness, predictions_sql.PREDICTION_COMPLETENESS),
     "save_predictions": (predictions.save_predictions, predictions_sql.SAVE_PREDICTIONS),
+    "prediction_versions": (predictions.prediction_versions, predictions_sql.PREDICTION_VERSIONS),
 }
 
 

@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from lapselab.sinks.merge import MonthPartitionedTable, newest_wins
+from lapselab.sinks.merge import MonthPartitionedTable, new_rows_win, newest_wins
 from lapselab.sinks.predictions import COLUMNS, PredictionTable
 from lapselab.sources.schemas import PRIOR_SCORES
 
@@ -64,3 +64,38 @@ def test_newest_version_wins_whatever_the_batching(spark, splits):
     table.merge(spark.createDataFrame(chunks[0], schema), resolve)
     got = sorted((r.k, r.x) for r in table.read().collect())
     assert got == [("a", 5.0), ("b", None)]
+
+
+def test_a_stopped_run_leaves_the_newest_version_readable(spark, monkeypatch):
+    schema = spark.createDataFrame([], "k string, month date, x int").schema
+    table = MonthPartitionedTable(spark, _scratch(spark, "stopped"), schema, "month")
+    before = [("a", D(2021, 1, 1), 1), ("b", D(2021, 2, 1), 1), ("c", None, 1)]
+    changed = spark.createDataFrame([(k, m, 2) for k, m, _ in before], schema)
+    assert table.read().count() == 0
+    table.publish(spark.createDataFrame(before, schema))
+    write = MonthPartitionedTable.write
+
+    def stops_after_writing(self, rows):
+        write(self, rows)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(MonthPartitionedTable, "write", stops_after_writing)
+    with pytest.raises(KeyboardInterrupt):
+        table.merge(changed, new_rows_win(["k"]))
+    monkeypatch.undo()
+    assert table.versions() == [1]
+    assert sorted(map(tuple, table.read().collect())) == before
+    table.merge(changed, new_rows_win(["k"]))
+    assert {r.x for r in table.read().collect()} == {2}
+    assert sorted(map(tuple, table.read(1).collect())) == before
+    assert [r.k for r in table.read(1, months=[None]).collect()] == ["c"]
+
+
+def test_only_the_given_months_change(spark):
+    schema = spark.createDataFrame([], "k string, month date").schema
+    table = MonthPartitionedTable(spark, _scratch(spark, "months"), schema, "month")
+    table.publish(spark.createDataFrame([("a", D(2021, 1, 1)), ("b", D(2021, 2, 1))], schema))
+    with pytest.raises(ValueError):
+        table.publish(spark.createDataFrame([("c", D(2021, 3, 1))], schema), [D(2021, 2, 1)])
+    table.publish(spark.createDataFrame([], schema), [D(2021, 2, 1)])
+    assert [r.k for r in table.read().collect()] == ["a"]
