@@ -29,13 +29,7 @@ class ChurnConfig:
     district_default: str = "LIMA"
     zero_fill_prefix: str = "amount"
     # Measures the cleaning rules fill with 0 by name; skipped when absent.
-    zero_fill_names: tuple[str, ...] = (
-        "risk_mild_sum",
-        "risk_moderate_sum",
-        "risk_severe_sum",
-        "past_claims_max",
-        "period_claims_max",
-    )
+    zero_fill_names: tuple[str, ...] = ()
     cutoff: float = 0.5
     model_version: str = "0.1.0"
     gbt: dict = field(

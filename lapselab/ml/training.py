@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
@@ -105,33 +106,18 @@ class FamilyModel:
         out = [F.col(RAW_PREFIX + c).alias(c) if c in raw else F.col(c) for c in keep]
         return scored.select(*out, churn_probability().alias(score_col))
 
-    def score_rounds(self, rows: DataFrame, rounds: list[int], keep: list[str]) -> DataFrame:
-        """Probabilities from the first k trees for each k in ``rounds``: 1 / (1 + exp(-2 * margin)).
-
-        The assembled rows are persisted first, so each tree's projection is
-        planned on top of the stored vectors rather than the whole preprocessing
-        plan.  One pass over the trees keeps a running margin and records it at
-        each k; the result is persisted and the assembled rows released.
-        """
-        gbt = self.trees
-        assembled = PipelineModel(stages=self.pipeline.stages[:-1]).transform(rows).select(*keep, FEATURES_COL)
-        assembled = assembled.persist()
-        assembled.count()
-        cur = assembled.select(*keep, FEATURES_COL, F.lit(0.0).alias("__margin"))
-        done: list[str] = []
-        last = max(rounds)
-        for i, (tree, weight) in enumerate(zip(gbt.trees[:last], gbt.treeWeights[:last])):
-            pred = tree.copy().setFeaturesCol(FEATURES_COL).setPredictionCol("__tree")
-            step = F.col("__margin") + F.lit(float(weight)) * F.col("__tree")
-            cur = pred.transform(cur).select(*keep, *done, FEATURES_COL, step.alias("__margin"))
-            if i + 1 in rounds:
-                name = f"score_{i + 1}"
-                cur = cur.withColumn(name, 1.0 / (1.0 + F.exp(-2.0 * F.col("__margin"))))
-                done.append(name)
-        result = cur.select(*keep, *done).persist()
-        result.count()
-        assembled.unpersist()
-        return result
+    def after_rounds(self, rounds: int) -> FamilyModel:
+        """The model as it was after its first ``rounds`` boosting rounds."""
+        whole, sc = self.trees._java_obj, SparkContext._active_spark_context
+        ml = sc._jvm.org.apache.spark.ml
+        n = min(rounds, len(self.trees.treeWeights))
+        trees = sc._gateway.new_array(ml.regression.DecisionTreeRegressionModel, n)
+        weights = sc._gateway.new_array(sc._gateway.jvm.double, n)
+        for i in range(n):
+            trees[i], weights[i] = whole.trees()[i], whole.treeWeights()[i]
+        shorter = GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights))
+        shorter.setFeaturesCol(FEATURES_COL)
+        return FamilyModel(self.target, PipelineModel(stages=[*self.pipeline.stages[:-1], shorter]))
 
     def importance(self) -> list[tuple[str, float]]:
         """(source feature, share of total split gain), summed over the feature's vector slots."""

@@ -18,6 +18,7 @@ from lapselab.sources.schemas import (
 
 POLICY_VIEW_KEYS = ["customer_id", "policy_id"]
 PERSON_VIEW_KEYS = ["customer_id"]
+PROFILE_MONTHS = 12
 
 
 VIEWS = {"policy_features": POLICY_FEATURES, "person_features": PERSON_FEATURES}
@@ -62,6 +63,18 @@ def person_view(person_features: DataFrame, cols: Sequence[str] = PERSON_FEATURE
     )
 
 
+def profiles_as_known(person_features: DataFrame) -> DataFrame:
+    """The newest profile of each customer as it was known from each ``ingested_at`` on.
+
+    Columns ``customer_id``, ``ingested_at``, ``feature_date`` and the person features.  The
+    newest profile has the greatest feature date, and of equal ones the latest load.
+    """
+    profile = F.struct("feature_date", F.col("ingested_at").alias("loaded"), *PERSON_FEATURES)
+    loads = person_features.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "ingested_at").agg(F.max(profile).alias("v"))
+    so_far = F.max("v").over(Window.partitionBy("customer_id").orderBy("ingested_at"))
+    return loads.withColumn("v", so_far).select("customer_id", "ingested_at", "v.feature_date", *[f"v.{c}" for c in PERSON_FEATURES])
+
+
 def known_versions(df: DataFrame, keys: list[str], loaded: str, cols: Sequence[str]) -> DataFrame:
     """What was known of each key from each day on: columns ``known_from`` and ``cols``.
 
@@ -81,6 +94,36 @@ def attach_as_of(left: DataFrame, view: DataFrame, keys: list[str], time_col: st
     return asof_join(left, view, keys, time_col, "feature_date", cols, "backward", alias)
 
 
+def keep_fresh(rows: DataFrame, match: str, time_col: str, months: int | None, to: str) -> DataFrame:
+    """Clear the struct ``match`` where its feature date is over ``months`` months before ``time_col``.
+
+    Column ``to`` tells 'fresh', 'expired' or 'none' (nothing matched).  An older row never
+    steps in for an expired one.  Without ``months`` every match is fresh.
+    """
+    expired = F.lit(False) if months is None else F.col(f"{match}.feature_date") < F.add_months(time_col, -months)
+    state = F.when(F.col(match).isNull(), "none").when(expired, "expired").otherwise("fresh")
+    return rows.withColumn(to, state).withColumn(match, F.when(F.col(to) == "fresh", F.col(match)))
+
+
+def fill_from_profiles(records: DataFrame, person_features: DataFrame, months: int | None = PROFILE_MONTHS) -> DataFrame:
+    """Records whose missing person features come from the profile known when they arrived.
+
+    ``records`` has ``customer_id``, ``received_at`` and the feature columns.  A profile that was
+    older than ``months`` months on arrival counts as none.  Values that were sent always win.
+    Adds ``profile_date``.
+    """
+    asked = records.select("customer_id").distinct()
+    known = profiles_as_known(person_features.join(asked, "customer_id", "left_semi"))
+    found = asof_join(
+        records, known, PERSON_VIEW_KEYS, "received_at", "ingested_at", ["feature_date", *PERSON_FEATURES], match_alias="profile"
+    )
+    found = keep_fresh(found, "profile", "received_at", months, "profile_state")
+    return found.select(
+        *[F.coalesce(c, f"profile.{c}").alias(c) if c in PERSON_FEATURES else c for c in records.columns],
+        F.col("profile.feature_date").alias("profile_date"),
+    )
+
+
 def attach_latest(left: DataFrame, view: DataFrame, keys: list[str], cols: list[str], alias: str) -> DataFrame:
     """Left rows, each once, with struct ``alias`` of the view row with the greatest date."""
     newest = latest_per_key(view, keys, "feature_date", ["feature_date", *cols], alias)

@@ -48,13 +48,17 @@ class FeatureStore:
     def enrich(
         self, rows: DataFrame, time_col: str | None = "event_date", features: Sequence[str] = ALL_FEATURES
     ) -> DataFrame:
-        """Rows with the chosen feature columns and the dates of their views, as of ``time_col``.
+        """Rows with the chosen feature columns and the dates of their views, as of ``time_col``."""
+        return feat.flatten(self.match(rows, time_col, features))
+
+    def match(self, rows: DataFrame, time_col: str | None, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+        """Rows with their matches in both views as structs ``pol`` and ``per``.
 
         The rows are stored first, as the lookup reads them several times.
         """
         tables = self.panel.tables
         stored = write_table(rows, new_workspace(self.panel.spark, "lookup-rows"))
-        return feat.flatten(feat.enrich(stored, tables.policy_features, tables.person_features, time_col, features))
+        return feat.enrich(stored, tables.policy_features, tables.person_features, time_col, features)
 
     def labelled(self, run_month: dt.date = TRAINING_RUN_MONTH, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
         """Label table with the chosen features as of each renewal date (wide form)."""
@@ -107,6 +111,21 @@ def labelled_features(spark: SparkSession, root: str) -> DataFrame:
     return write_table(out, new_workspace(spark, "labelled-features"))
 
 
+def expiring_features(
+    spark: SparkSession, root: str, policy_months: int | None = 12, person_months: int | None = 24
+) -> DataFrame:
+    """Labels with the features that were at most so many months old at the renewal.
+
+    Claims and incomes from years ago do not pass for current ones: all features of an
+    expired match are NULL.
+    """
+    store = FeatureStore(spark, root)
+    rows = store.match(store.panel.labels(TRAINING_RUN_MONTH).select(*LABEL_KEYS), "event_date")
+    rows = feat.keep_fresh(rows, "pol", "event_date", policy_months, "policy_match")
+    rows = feat.keep_fresh(rows, "per", "event_date", person_months, "person_match")
+    return feat.to_maps(feat.flatten(rows), [*LABEL_KEYS, "policy_match", "person_match"])
+
+
 def scoring_features(spark: SparkSession, root: str) -> DataFrame:
     """The scoring cohort of 2021-06 with both views as of the run month."""
     wide = FeatureStore(spark, root).cohort()

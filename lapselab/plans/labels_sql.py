@@ -16,17 +16,21 @@ eligible AS (
   FROM {snapshots} s JOIN products p ON s.product_code = p.product_code
   WHERE p.family IS NOT NULL AND s.member_type = 'T'
 ),
-anchored AS (
-  SELECT DISTINCT period, customer_id, policy_id, family,
-    FIRST_VALUE(start_date) OVER (
-      PARTITION BY customer_id, policy_id ORDER BY period, start_date NULLS LAST
-      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS anchor
-  FROM eligible
+first_months AS (SELECT customer_id, policy_id, min(period) AS period FROM eligible GROUP BY ALL),
+anchors AS (
+  SELECT e.customer_id, e.policy_id, min(e.start_date) AS anchor
+  FROM eligible e JOIN first_months f
+    ON e.policy_id = f.policy_id AND e.customer_id IS NOT DISTINCT FROM f.customer_id AND e.period = f.period
+  GROUP BY ALL
+),
+held_months AS (
+  SELECT DISTINCT e.period, e.customer_id, e.policy_id, e.family, a.anchor
+  FROM eligible e JOIN anchors a ON e.policy_id = a.policy_id AND e.customer_id IS NOT DISTINCT FROM a.customer_id
 ),
 in_force AS (
   SELECT customer_id, policy_id, family, period, anchor,
     ((year(period) - year(anchor)) * 12 + month(period) - month(anchor)) // 12 AS policy_year
-  FROM anchored WHERE anchor IS NOT NULL AND period >= anchor
+  FROM held_months WHERE anchor IS NOT NULL AND period >= anchor
 ),
 calendar AS (
   SELECT customer_id, policy_id, family, anchor, policy_year,
@@ -37,7 +41,7 @@ calendar AS (
 checked AS (
   SELECT *, CAST(event_date + INTERVAL 1 MONTH AS DATE) AS check_date FROM calendar
 ),
-held AS (SELECT DISTINCT customer_id, policy_id, family, period FROM anchored),
+held AS (SELECT DISTINCT customer_id, policy_id, family, period FROM held_months),
 outcomes AS (
   SELECT c.*, CASE WHEN h.period IS NULL THEN 1 ELSE 0 END AS churned
   FROM checked c LEFT JOIN held h
@@ -69,16 +73,14 @@ LABELS_AS_LOADED = _labels_at("2021-05-01", AS_LOADED)
 ELIGIBLE_SNAPSHOTS = f"""WITH {label_base()}
 SELECT period, customer_id, policy_id, start_date, product_code, family FROM eligible"""
 
-_ANCHORS = """anchors AS (SELECT customer_id, policy_id, min(anchor) AS anchor FROM anchored GROUP BY ALL)"""
-
-POLICY_ANCHOR_DATES = f"""WITH {label_base()}, {_ANCHORS}
+POLICY_ANCHOR_DATES = f"""WITH {label_base()}
 SELECT e.customer_id, e.policy_id, min(e.period) AS first_period, min(a.anchor) AS anchor_date,
   min(e.start_date) AS min_start_date
 FROM eligible e JOIN anchors a ON a.customer_id IS NOT DISTINCT FROM e.customer_id AND a.policy_id = e.policy_id
 GROUP BY e.customer_id, e.policy_id"""
 
 POLICY_MONTHS = f"""WITH {label_base()}
-SELECT period, customer_id, policy_id, family, anchor AS anchor_date FROM anchored"""
+SELECT period, customer_id, policy_id, family, anchor AS anchor_date FROM held_months"""
 
 RENEWAL_CALENDAR = f"""WITH {label_base()}
 SELECT customer_id, policy_id, family, event_date, check_date,
@@ -163,7 +165,7 @@ FROM firsts f"""
 
 COHORT_BACKFILL = f"""WITH {label_base()},
 runs AS (SELECT CAST(r AS DATE) AS run_month FROM range(DATE '2020-12-01', DATE '2021-07-01', INTERVAL 1 MONTH) t(r)),
-lasts AS (SELECT customer_id, policy_id, family, max(period) AS last_period FROM anchored GROUP BY ALL),
+lasts AS (SELECT customer_id, policy_id, family, max(period) AS last_period FROM held_months GROUP BY ALL),
 due AS (
   SELECT DISTINCT r.run_month, c.customer_id, c.policy_id, c.family
   FROM calendar c JOIN runs r ON c.event_date >= r.run_month
@@ -175,10 +177,10 @@ FROM due d JOIN lasts l
 GROUP BY 1, 2"""
 
 ACTIVE_POLICIES_BY_MONTH = f"""WITH {label_base()},
-firsts AS (SELECT customer_id, policy_id, family, min(period) AS first_period FROM anchored GROUP BY ALL)
+firsts AS (SELECT customer_id, policy_id, family, min(period) AS first_period FROM held_months GROUP BY ALL)
 SELECT a.period, a.family, count(*) AS policies, count(DISTINCT a.customer_id) AS customers,
   count(*) FILTER (WHERE f.first_period = a.period) AS new_policies
-FROM anchored a JOIN firsts f
+FROM held_months a JOIN firsts f
   ON f.customer_id IS NOT DISTINCT FROM a.customer_id AND f.policy_id = a.policy_id AND f.family = a.family
 GROUP BY 1, 2"""
 
@@ -200,7 +202,7 @@ SELECT customer_id, policy_id, CAST(m AS DATE) AS missing_period,
 FROM steps, range(prev + INTERVAL 1 MONTH, period, INTERVAL 1 MONTH) t(m)
 WHERE prev IS NOT NULL AND (year(period) - year(prev)) * 12 + month(period) - month(prev) > 1"""
 
-START_DATE_RESTATEMENTS = f"""WITH {label_base()}, {_ANCHORS}
+START_DATE_RESTATEMENTS = f"""WITH {label_base()}
 SELECT e.customer_id, e.policy_id, count(DISTINCT e.start_date) AS start_dates,
   min(a.anchor) AS anchor_date, min(e.start_date) AS min_start_date, max(e.start_date) AS max_start_date,
   count(*) FILTER (WHERE e.start_date IS NULL) AS null_rows
@@ -252,14 +254,14 @@ SELECT request_id, count(*) AS messages, min(received_at) AS first_received,
 FROM scoring_requests GROUP BY request_id HAVING count(*) >= 2"""
 
 IN_FORCE_MONTHS = f"""WITH {label_base()}
-SELECT period, customer_id, policy_id, family, anchor AS anchor_date FROM anchored
+SELECT period, customer_id, policy_id, family, anchor AS anchor_date FROM held_months
 WHERE anchor IS NOT NULL AND period >= anchor"""
 
 POLICY_TENURE = f"""WITH {label_base()}
 SELECT period, customer_id, policy_id, family, anchor AS anchor_date,
   CAST((year(period) - year(anchor)) * 12 + month(period) - month(anchor) AS INTEGER) AS months_in_force,
   CAST(((year(period) - year(anchor)) * 12 + month(period) - month(anchor)) // 12 AS INTEGER) AS policy_years
-FROM anchored WHERE anchor IS NOT NULL AND period >= anchor"""
+FROM held_months WHERE anchor IS NOT NULL AND period >= anchor"""
 
 MATURED_RENEWALS = f"""WITH {label_base()}
 SELECT customer_id, policy_id, family, event_date, check_date,

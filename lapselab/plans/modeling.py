@@ -27,7 +27,7 @@ from lapselab.operators import features as feat
 from lapselab.operators import metrics
 from lapselab.plans.features import COHORT_KEYS, LABEL_KEYS, FeatureStore
 from lapselab.plans.labels import with_split
-from lapselab.session import new_workspace, path_exists, path_fingerprint, shared_dir
+from lapselab.session import files_fingerprint, new_workspace, path_exists, shared_dir
 from lapselab.sinks.tables import write_table
 from lapselab.sources.schemas import ALL_FEATURES, STRING_FEATURES
 from lapselab.sources.tables import table_path
@@ -131,9 +131,9 @@ def side_by_side(job: Callable, items: list) -> list:
 
 
 def input_state(spark: SparkSession, root: str) -> tuple:
-    """Sizes and modification times of the tables that training reads."""
+    """Fingerprint of all files of the tables that training reads."""
     names = ("products", "policy_snapshots", "policy_features", "person_features")
-    return tuple(path_fingerprint(spark, table_path(root, t)) for t in names)
+    return files_fingerprint(spark, [table_path(root, t) for t in names])
 
 
 _CONTEXTS: dict[tuple, Training] = {}
@@ -207,26 +207,32 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+VALIDATED_ROUNDS = (50, 100)
+
+
 def validation_auc(spark: SparkSession, root: str) -> DataFrame:
-    """VALIDATE AUC of each family model after 50 and after 100 rounds (no early stopping)."""
+    """VALIDATE AUC of each family model after 50 and after 100 rounds (no early stopping).
+
+    A target without VALIDATE rows has 0 rows and no AUC.
+    """
     ctx = training_context(spark, root)
-    parts = []
+    scored = None
     for t, model in ctx.models().items():
         valid = ctx.training_set(t).where(F.col("split") == "VALIDATE")
-        total = len(model.trees.treeWeights)
-        for rounds in (50, 100):
-            if rounds >= total:
-                scored = model.score(valid, keep=["target"])
-            else:
-                scored = model.score_rounds(valid, [rounds], keep=["target"]).withColumnRenamed(f"score_{rounds}", "score")
-            one = scored.select("target", "score", F.lit(t).alias("target_name"), F.lit(rounds).alias("round"))
-            parts.append(metrics.grouped_auc(one, ["target_name", "round"], "target", "score").select(
-                "target_name", "round", "rows", F.col("auc").alias("validate_auc")
-            ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for rounds in VALIDATED_ROUNDS:
+            one = model.after_rounds(rounds).score(valid, keep=["target"])
+            one = one.select("target", "score", F.lit(t).alias("target_name"), F.lit(rounds).alias("round"))
+            scored = one if scored is None else scored.unionByName(one)
+    return auc_of_each(scored, [(t, r) for t in ctx.cfg.targets for r in VALIDATED_ROUNDS])
+
+
+def auc_of_each(scored: DataFrame, cases: list[tuple[str, int]]) -> DataFrame:
+    """Rows and AUC of every (target_name, round) of ``cases``, also of those without rows."""
+    found = metrics.grouped_auc(scored, ["target_name", "round"], "target", "score")
+    every = scored.sparkSession.createDataFrame(cases, "target_name string, round int")
+    return every.join(found, ["target_name", "round"], "left").select(
+        "target_name", "round", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"), F.col("auc").alias("validate_auc")
+    )
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:

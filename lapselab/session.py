@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job expects: adaptive execution (coalescing, skew joins) and a
 # zone-free calendar.  Shuffle parallelism is left to the cluster's settings.
@@ -61,12 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def path_fingerprint(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(total bytes, latest modification time) under ``path``; (0, 0) when it is absent."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return (0, 0)
-    return (int(fs.getContentSummary(p).getLength()), int(fs.getFileStatus(p).getModificationTime()))
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> tuple[int, ...]:
+    """Number of files under ``paths``, and sums over each one's path, size and change time.
+
+    Only the file listing is read, by Spark's tasks, however deep a folder is partitioned.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(mark), F.coalesce(F.sum("length"), F.lit(0))).first()
+    return tuple(found)

@@ -1,8 +1,12 @@
 """Upkeep jobs, intake and models over the sf0.01 tables."""
 
+import math
+
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from lapselab.ml.training import FEATURES_COL
 from lapselab.plans import intake, labels, modeling, scoring
 from lapselab.plans.features import FeatureStore
 from lapselab.operators import features as feat
@@ -78,16 +82,23 @@ def test_record_scores_repeat_for_retries(spark, sf01):
     assert spread.where(F.col("d") > 0).count() == 0
 
 
-def test_first_trees_score_matches_model_at_full_length(ctx):
-    """The tree-by-tree margin reproduces the fitted model's own probability."""
+def test_shortened_model_equals_the_margin_of_its_trees(ctx):
     model = ctx.model("churn_network")
-    valid = ctx.training_set("churn_network").where(F.col("split") == "VALIDATE")
-    keys = ["event_date", "customer_id", "policy_id"]
-    total = len(model.trees.treeWeights)
-    by_trees = {tuple(r[k] for k in keys): r[f"score_{total}"] for r in model.score_rounds(valid, [total], keep=keys).collect()}
-    full = {tuple(r[k] for k in keys): r.score for r in model.score(valid, keep=keys).collect()}
-    assert by_trees.keys() == full.keys()
-    assert all(by_trees[k] == pytest.approx(full[k], abs=1e-9) for k in full)
+    valid = ctx.training_set("churn_network").where(F.col("split") == "VALIDATE").limit(20)
+    assembled = PipelineModel(stages=model.pipeline.stages[:-1]).transform(valid).select("policy_id", "event_date", FEATURES_COL)
+    vectors = {(r.policy_id, r.event_date): r[FEATURES_COL] for r in assembled.collect()}
+    trees, weights = model.trees.trees, model.trees.treeWeights
+    for rounds in (7, 50, len(trees)):
+        for r in model.after_rounds(rounds).score(valid, keep=["policy_id", "event_date"]).collect():
+            vector = vectors[r.policy_id, r.event_date]
+            margin = sum(w * t.predict(vector) for w, t in zip(weights[:rounds], trees[:rounds]))
+            assert r.score == pytest.approx(1 / (1 + math.exp(-2 * margin)), abs=1e-9)
+
+
+def test_a_target_without_rows_has_no_auc(spark):
+    scored = spark.createDataFrame([("a", 50, 1, 0.9), ("a", 50, 0, 0.1)], "target_name string, round int, target int, score double")
+    found = modeling.auc_of_each(scored, [("a", 50), ("b", 50)]).collect()
+    assert sorted((r.target_name, r["rows"], r.validate_auc) for r in found) == [("a", 2, 1.0), ("b", 0, None)]
 
 
 def test_score_by_product_keeps_pattern_and_raw_features(spark, sf01):
