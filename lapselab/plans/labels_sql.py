@@ -270,3 +270,22 @@ FROM checked WHERE event_date < DATE '2021-05-01'"""
 
 CHURN_FLAGS = f"""{_LABELS_0501}
 SELECT event_date, customer_id, policy_id, family, CAST(churned AS BIGINT) AS churned FROM labels"""
+
+PRODUCT_HISTORY = """WITH months AS (
+  SELECT s.customer_id, s.policy_id, date_trunc('month', s.period)::DATE AS month, s.product_code, p.family,
+    row_number() OVER (PARTITION BY s.customer_id, s.policy_id, date_trunc('month', s.period)
+      ORDER BY s.loaded_at DESC, s.product_code) AS nth
+  FROM policy_snapshots s JOIN products p USING (product_code) WHERE s.member_type = 'T'
+),
+held AS (
+  SELECT *, lag(product_code) OVER (PARTITION BY customer_id, policy_id ORDER BY month) AS before FROM months WHERE nth = 1
+),
+starts AS (SELECT * FROM held WHERE before IS DISTINCT FROM product_code),
+spans AS (
+  SELECT *, lead(month) OVER (PARTITION BY customer_id, policy_id ORDER BY month) AS next_start FROM starts
+)
+SELECT s.customer_id, s.policy_id, s.month AS valid_from, max(h.month) AS valid_to, s.product_code, s.family,
+  s.before AS previous_code, count(*) AS months_seen
+FROM spans s JOIN held h ON h.policy_id = s.policy_id AND h.customer_id IS NOT DISTINCT FROM s.customer_id
+  AND h.month >= s.month AND (s.next_start IS NULL OR h.month < s.next_start)
+GROUP BY ALL"""

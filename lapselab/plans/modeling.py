@@ -27,7 +27,7 @@ from lapselab.operators import features as feat
 from lapselab.operators import metrics
 from lapselab.plans.features import COHORT_KEYS, LABEL_KEYS, FeatureStore
 from lapselab.plans.labels import with_split
-from lapselab.session import files_fingerprint, new_workspace, path_exists, shared_dir
+from lapselab.session import files_fingerprint, lasting_folder, new_workspace, path_exists, shared_dir
 from lapselab.sinks.tables import write_table
 from lapselab.sources.schemas import ALL_FEATURES, STRING_FEATURES
 from lapselab.sources.tables import table_path
@@ -296,10 +296,10 @@ def run_tables(
 ) -> DataFrame:
     """Store the tables of a training and a scoring run and return where each lies.
 
-    Locations depend on ``base`` (by default a folder under the shared folder), the run
+    Locations depend on ``base`` (by default a folder of its own for each ``root``), the run
     month and the table only, so a later run for the same months replaces the tables.
     """
-    base = base or os.path.join(shared_dir(spark), "lapselab", "runs")
+    base = base or lasting_folder(spark, root, "runs")
     ctx = Training(spark, root, run_month=training_month)
     cohort = ctx.store.stored_cohort(scoring_month, run_time)
     targets = ctx.cfg.targets

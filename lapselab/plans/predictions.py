@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapselab.config import DEFAULT, SCORING_RUN_MONTH
+from lapselab.config import DEFAULT, SCORING_RUN_MONTH, TRAINING_RUN_MONTH
 from lapselab.functions.dates import timestamp_literal
 from lapselab.functions.scores import is_missing, score_band, threshold_label
 from lapselab.operators import metrics, renewals
@@ -57,14 +58,14 @@ def latest_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def matched_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def matched_outcomes(spark: SparkSession, root: str, label_month: dt.date = BACKTEST_LABEL_MONTH) -> DataFrame:
     """Stored scores matched to the first renewal outcome on or after their run month.
 
-    Labels are those of a run at 2021-06-01; scores without such a renewal are left out.
+    Labels are those of a run at ``label_month``; scores without such a renewal are left out.
     """
     deduped = dedupe_scores(Tables(spark, root).prior_scores).where(F.col("score").isNotNull())
     scores = deduped.withColumn("family", F.upper(F.regexp_replace("target", "^churn_", "")))
-    labels = Panel(spark, root).labels_long(BACKTEST_LABEL_MONTH).select(
+    labels = Panel(spark, root).labels_long(label_month).select(
         "customer_id", "policy_id", "family", F.col("event_date").alias("label_date"), "churned"
     )
     joined = asof_join(
@@ -294,3 +295,30 @@ def prediction_versions(spark: SparkSession, root: str, corrected: dt.date = dt.
         one = one.select(F.lit(version).alias("version"), "*", F.lit(version == versions[-1]).alias("current"))
         held = one if held is None else held.unionByName(one)
     return held
+
+
+def calibrate(scores: DataFrame, outcomes: DataFrame, store: str) -> DataFrame:
+    """``scores`` with ``calibrated``: the churn observed at such a score, never falling as scores rise.
+
+    Fitted for each target on ``outcomes`` (target, score, 0/1 label).  Equal scores are folded
+    into one weighted point first; these points are stored under ``store``.  A missing score or
+    a target without outcomes gives NULL.
+    """
+    points = outcomes.where(~is_missing(F.col("score"), True)).groupBy("target", "score")
+    points = write_table(points.agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight")), store)
+    targets = [r[0] for r in points.select("target").distinct().collect()]
+    usable = ~is_missing(F.col("score"), True)
+    out = scores.where(~F.coalesce(F.col("target").isin(targets), F.lit(False))).withColumn("calibrated", F.lit(None).cast("double"))
+    for target in targets:
+        fit = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="weight").fit(points.where(F.col("target") == target))
+        rows = scores.where(F.col("target") == target).withColumn("given", F.when(usable, F.col("score")).otherwise(0.0))
+        found = fit.setFeaturesCol("given").setPredictionCol("fitted").transform(rows)
+        out = out.unionByName(found.select(*scores.columns, F.when(usable, F.col("fitted")).alias("calibrated")))
+    return out
+
+
+def recalibrated_scores(spark: SparkSession, root: str, month: dt.date = TRAINING_RUN_MONTH) -> DataFrame:
+    """The scores of ``month`` as churn probabilities, learned from earlier scores and their outcomes."""
+    newest = dedupe_scores(Tables(spark, root).prior_scores).where(F.col("event_date") == F.lit(month))
+    outcomes = matched_outcomes(spark, root, month)
+    return calibrate(newest.select("customer_id", "policy_id", "target", "score"), outcomes, new_workspace(spark, "calibration"))

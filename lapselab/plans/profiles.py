@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapselab.config import DEFAULT
 from lapselab.operators import profiling
 from lapselab.operators.pairs import pair_associations
 from lapselab.plans.features import FeatureStore
 from lapselab.plans.modeling import training_context
-from lapselab.session import new_workspace
+from lapselab.session import lasting_folder
 from lapselab.sources.schemas import NUMERIC_FEATURES, STRING_FEATURES
 
 NUM, STR = list(NUMERIC_FEATURES), list(STRING_FEATURES)
@@ -97,21 +98,19 @@ def store_reports(spark: SparkSession, parts: dict[str, DataFrame], location: st
     return spark.createDataFrame(out, "part string, rows bigint")
 
 
-def report_location(spark: SparkSession, base: str, target: str, version: str) -> str:
-    """Where the report of ``target`` and ``version`` is stored under ``base``."""
-    return os.path.join(base, target, version)
+def report_location(spark: SparkSession, root: str, target: str, version: str = DEFAULT.model_version, base: str | None = None) -> str:
+    """Where ``profile_report`` stores the report of a target; ``base`` is as given there."""
+    return os.path.join(base or lasting_folder(spark, root, "reports"), target, version)
 
 
-def profile_report(spark: SparkSession, root: str) -> DataFrame:
-    """Stores the data report of each family under <reports>/<target>/<version>; returns rows per part.
+def profile_report(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Stores the data report of each family and returns the rows of each part.
 
-    The report location of each target is ``report_location(base, target, version)``,
-    with ``base`` the run's folder under the shared folder.
+    ``report_location`` tells where a target's report is.  A later run replaces it.
     """
     from lapselab.ml import training as ml
 
     ctx = training_context(spark, root)
-    base = new_workspace(spark, "reports")
     scoring = _scoring_input(spark, root)
     results = []
     for t in ctx.cfg.targets:
@@ -125,7 +124,7 @@ def profile_report(spark: SparkSession, root: str) -> DataFrame:
             "scoring_raw": profiling.profile_columns(due, NUM, STR),
             "scoring_preprocessed": profiling.profile_columns(pre, NUM + STR, []),
         }
-        location = report_location(spark, base, t, ctx.cfg.model_version)
+        location = report_location(spark, root, t, ctx.cfg.model_version, base)
         stored = store_reports(spark, parts, location)
         results.append(stored.withColumn("target", F.lit(t)))
     out = results[0]

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapselab.config import TRAINING_RUN_MONTH
+from lapselab.config import DEFAULT, TRAINING_RUN_MONTH
 from lapselab.plans.panel import Panel
 
 RUN_MONTH = TRAINING_RUN_MONTH
@@ -105,3 +105,32 @@ def cohort_backfill(
     return due.groupBy("run_month", "family").agg(
         F.count(F.lit(1)).alias("policies"), F.count_if(left).alias("left_already")
     )
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Change log of the product that each policy held, one row per span of months with one code.
+
+    A month with several codes has that of its latest load, and of equal loads the smallest.
+    Months that were not observed do not end a span.
+    """
+    tables = Panel(spark, root).tables
+    codes = tables.products.select("product_code", F.col("family").alias("product_family"))
+    holders = tables.policy_snapshots.where(F.col("member_type") == DEFAULT.holder_code).join(codes, "product_code")
+    policy = ["customer_id", "policy_id"]
+    latest_first = F.struct(-F.unix_micros(F.col("loaded_at").cast("timestamp")), "product_code")
+    months = holders.groupBy(*policy, F.trunc("period", "month").alias("month")).agg(
+        F.min_by(F.struct("product_code", "product_family"), latest_first).alias("held")
+    )
+    in_order = Window.partitionBy(*policy).orderBy("month")
+    before = F.lag("held.product_code").over(in_order)
+    begins = F.col("before").isNull() | (F.col("before") != F.col("held.product_code"))
+    spans = months.withColumn("before", before).withColumn("span", F.count_if(begins).over(in_order))
+    return spans.groupBy(*policy, "span").agg(
+        F.min("month").alias("valid_from"),
+        F.max("month").alias("valid_to"),
+        F.first("held").alias("held"),
+        F.min_by("before", "month").alias("previous_code"),
+        F.count(F.lit(1)).alias("months_seen"),
+    ).select(
+        *policy, "valid_from", "valid_to", "held.product_code", F.col("held.product_family").alias("family"), "previous_code", "months_seen"
+    )

@@ -17,7 +17,7 @@ from lapselab.plans import profiles as reports
 from lapselab.plans.features import COHORT_KEYS, FeatureStore
 from lapselab.plans.intake import parsed_requests
 from lapselab.plans.modeling import training_context
-from lapselab.session import new_workspace
+from lapselab.session import lasting_folder, new_workspace
 from lapselab.sinks.predictions import PredictionTable
 from lapselab.sources.schemas import ALL_FEATURES, NUMERIC_FEATURES, STRING_FEATURES
 from lapselab.sources.tables import Tables
@@ -100,10 +100,13 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def training_job(spark: SparkSession, root: str) -> DataFrame:
-    """Trains and evaluates one model per family; stores sets, models, metrics and importance."""
+def training_job(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Trains and evaluates one model per family; stores sets, models, metrics and importance.
+
+    The tables lie under ``base``, by default a lasting folder for ``root``; a later run replaces them.
+    """
     ctx = training_context(spark, root)
-    out_dir = new_workspace(spark, "training-run")
+    out_dir = base or lasting_folder(spark, root, "training")
     rows = []
     importance = []
     for t, model in ctx.fit_all().items():

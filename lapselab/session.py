@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -54,6 +55,11 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "lapselab", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_folder(spark: SparkSession, root: str, purpose: str) -> str:
+    """Where a job keeps its results for the tables under ``root``: the same folder in every run."""
+    return os.path.join(shared_dir(spark), "lapselab", purpose, hashlib.sha1(root.encode()).hexdigest()[:12])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm

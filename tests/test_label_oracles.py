@@ -4,10 +4,12 @@ import os
 
 import pytest
 
-from lapselab.plans import labels, labels_sql, quality, retention
+from lapselab.plans import labels, labels_sql, privacy, quality, retention
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
+    "product_history": (retention.product_history, labels_sql.PRODUCT_HISTORY),
+    "customer_erasure": (privacy.customer_erasure, privacy.CUSTOMER_ERASURE),
     "churn_labels": (labels.churn_labels, labels_sql.CHURN_LABELS),
     "labels_as_loaded": (labels.labels_as_loaded, labels_sql.LABELS_AS_LOADED),
     "eligible_snapshots": (labels.eligible_snapshots, labels_sql.ELIGIBLE_SNAPSHOTS),
