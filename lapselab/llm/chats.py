@@ -54,19 +54,30 @@ LAYOUTS = {
 }
 
 
-def field_paths(kind: DataType) -> str:
-    """The nested field names of a type, sorted, without the types of single values."""
+def field_names(kind: DataType) -> set[str]:
+    """All field names of a type, at any depth."""
     if isinstance(kind, StructType):
-        fields = sorted((f.name, field_paths(f.dataType)) for f in kind.fields)
+        return {f.name for f in kind.fields}.union(*(field_names(f.dataType) for f in kind.fields))
+    return field_names(kind.elementType) if isinstance(kind, ArrayType) else set()
+
+
+def field_paths(kind: DataType, used: set[str]) -> str:
+    """The nested field names of a type that are ``used``, sorted, without the types of single values."""
+    if isinstance(kind, StructType):
+        fields = sorted((f.name, field_paths(f.dataType, used)) for f in kind.fields if f.name in used)
         return "{" + ",".join(f"{name}:{inner}" for name, inner in fields) + ">"
     if isinstance(kind, ArrayType):
-        return "[" + field_paths(kind.elementType) + ">"
+        return "[" + field_paths(kind.elementType, used) + ">"
     return ""
 
 
-def json_field_paths(record: F.Column) -> F.Column:
-    """The same text as ``field_paths`` for a JSON record, null where it is not valid JSON."""
-    shape = F.schema_of_variant(F.try_parse_json(record))
+def json_field_paths(record: F.Column, used: set[str]) -> F.Column:
+    """The same text as ``field_paths`` for a JSON record, null where it is not valid JSON.
+
+    Only at the top are other names than those ``used`` left out.
+    """
+    given = F.to_json(F.from_json(record, ", ".join(f"`{name}` variant" for name in sorted(used))))
+    shape = F.when(F.try_parse_json(record).isNotNull(), F.schema_of_variant(F.try_parse_json(given)))
     for found, put in (
         (r"OBJECT<", "{"),
         (r"ARRAY<", "["),
@@ -83,19 +94,22 @@ def canonical_turns(records: DataFrame, record: str) -> DataFrame:
 
     The nested field paths of a record are hashed, and the hash selects its layout.  A
     struct column has one layout for all rows; a string column holds JSON of any mixture of
-    layouts.  Field order does not matter.  A record of no known layout, broken JSON or a
+    layouts.  Field order does not matter, nor do further fields beside those of a layout; in
+    JSON only beside those at the top.  An empty list of turns fits.  A record of no known layout, broken JSON or a
     null record gets null in both columns.
     """
     kinds = {name: StructType.fromDDL(x.fields) for name, x in LAYOUTS.items()}
     kind = records.schema[record].dataType
     is_json = not isinstance(kind, StructType)
-    paths = json_field_paths(F.col(record)) if is_json else F.lit(field_paths(kind))
+    used, top = set().union(*map(field_names, kinds.values())), {name for x in kinds.values() for name in x.names}
+    paths = json_field_paths(F.col(record), top) if is_json else F.lit(field_paths(kind, used))
     out = records.withColumn("_shape", F.when(F.col(record).isNotNull(), F.xxhash64(paths)))
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for name, x in LAYOUTS.items():
-        if not is_json and field_paths(kinds[name]) != field_paths(kind):
+        full = field_paths(kinds[name], used)
+        if not is_json and full != field_paths(kind, used):
             continue
-        fits = F.col("_shape") == F.xxhash64(F.lit(field_paths(kinds[name])))
+        fits = F.col("_shape").isin([F.xxhash64(F.lit(path)) for path in {full, re.sub(r"\[\{.*?>", "[", full)}])
         value = f"from_json(`{record}`, '{x.fields}')" if is_json else f"`{record}`"
         layout = F.when(fits, name).otherwise(layout)
         turns = F.when(fits, F.expr(re.sub(r"\br\.", lambda _: f"{value}.", x.turns)).cast(TURNS)).otherwise(turns)
@@ -148,20 +162,24 @@ def read_back(formatted: F.Column) -> F.Column:
 
 
 def format_conversations(rows: DataFrame, conversation: str, order: str, record: str) -> DataFrame:
-    """One row per conversation: its id, ``formatted`` text and the ``pieces`` that carry the loss mask.
+    """One row per conversation: its id, ``formatted`` text, ``pieces`` that carry the loss mask, and ``unread``.
 
     A conversation may be spread over several records, which follow each other by
     ``order`` (null first), equal ones by their content.  Records of unknown layout add no
-    turn.  All records without a conversation id form one conversation.
+    turn; ``unread`` counts them.  All records without a conversation id form one conversation.
     """
     turns = canonical_turns(rows.select(conversation, order, record), record)
     joined = (
         turns.groupBy(conversation)
         .agg(F.sort_array(F.collect_list(F.struct(F.col(order).alias("at"), "turns"))).alias("records"))
-        .select(conversation, F.flatten(F.expr("filter(records.turns, t -> t IS NOT NULL)")).alias("turns"))
+        .select(
+            conversation,
+            F.flatten(F.expr("filter(records.turns, t -> t IS NOT NULL)")).alias("turns"),
+            F.size(F.expr("filter(records.turns, t -> t IS NULL)")).alias("unread"),
+        )
     )
-    pieces = joined.select(conversation, render(F.col("turns")).alias("pieces"))
-    return pieces.select(conversation, F.array_join("pieces.text", "").alias("formatted"), "pieces")
+    pieces = joined.select(conversation, render(F.col("turns")).alias("pieces"), "unread")
+    return pieces.select(conversation, F.array_join("pieces.text", "").alias("formatted"), "pieces", "unread")
 
 
 def format_digests(formatted: DataFrame, conversation: str) -> DataFrame:

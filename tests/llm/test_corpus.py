@@ -215,6 +215,9 @@ def test_chat_layouts_are_told_by_their_fields(spark):
     records = {
         '{"messages":[{"content":"a","role":"user"}]}': ("messages", [("user", "a")]),
         '{"response":"r","prompt":"p"}': ("prompt_response", [("user", "p"), ("assistant", "r")]),
+        '{"messages":[{"content":"a","role":"user"}],"id":7,"meta":{"text":"x"}}': ("messages", [("user", "a")]),
+        '{"messages":[]}': ("messages", []),
+        '{"messages":[],"prompt":"p"}': (None, None),
         '{"other":1}': (None, None),
         "broken": (None, None),
     }
@@ -222,6 +225,17 @@ def test_chat_layouts_are_told_by_their_fields(spark):
     assert {r.r: (r.layout, r.turns and [tuple(t) for t in r.turns]) for r in out} == records
 
 
+def test_further_fields_do_not_hide_a_layout_and_unread_records_are_counted(spark):
+    # Made-up records.
+    turns = "messages array<struct<role:string,content:string,name:string>>"
+    rows = spark.createDataFrame([(1, 0, (7, [("user", "a", "n")])), (1, 1, (8, []))], f"c int, at int, r struct<id:int,{turns.replace(' ', ':', 1)}>")
+    out = chats.format_conversations(rows, "c", "at", "r").first()
+    assert (out.formatted, out.unread) == ("<|im_start|>user\na<|im_end|>\n", 0)
+    rows = spark.createDataFrame([(1, 0, '{"prompt":"p","response":"r"}'), (1, 1, '{"other":1}'), (2, 0, None)], "c int, at int, r string")
+    out = {r.c: (len(r.pieces), r.unread) for r in chats.format_conversations(rows, "c", "at", "r").collect()}
+    assert out == {1: (6, 1), 2: (0, 1)}
+
+
 def test_leaks_are_found_when_edited(spark):
     item = prose(1, 40)
     edited = item.split()
