@@ -93,9 +93,13 @@ class FamilyModel:
     def preprocessing(self) -> PipelineModel:
         return PipelineModel(stages=self.pipeline.stages[:3])
 
-    def score(self, rows: DataFrame, score_col: str = "score", keep: list[str] | None = None) -> DataFrame:
+    def score(
+        self, rows: DataFrame, score_col: str = "score", keep: list[str] | None = None, further: tuple[Column, ...] = ()
+    ) -> DataFrame:
         """Rows with the churn probability; ``keep`` columns (default all input columns) are carried.
 
+        ``further`` columns may read the learner's input, ``features_vector``.
+
         Kept feature columns come back as they went in: the preprocessing rewrites
         features in place, so raw copies ride through the pipeline under other names.
         """
@@ -104,7 +108,7 @@ class FamilyModel:
         staged = rows.select("*", *[F.col(c).alias(RAW_PREFIX + c) for c in raw])
         scored = self.pipeline.transform(staged)
         out = [F.col(RAW_PREFIX + c).alias(c) if c in raw else F.col(c) for c in keep]
-        return scored.select(*out, churn_probability().alias(score_col))
+        return scored.select(*out, churn_probability().alias(score_col), *further)
 
     def after_rounds(self, rounds: int) -> FamilyModel:
         """The model as it was after its first ``rounds`` boosting rounds."""

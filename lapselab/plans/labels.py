@@ -11,6 +11,7 @@ from lapselab.config import DEFAULT, SCORING_RUN_MONTH, SCORING_RUN_TIME, TRAINI
 from lapselab.functions import split
 from lapselab.functions.dates import period_to_date
 from lapselab.operators import renewals
+from lapselab.operators.grouping import linked_groups
 from lapselab.plans.panel import Panel
 from lapselab.session import new_workspace
 from lapselab.sinks.tables import write_table
@@ -98,6 +99,17 @@ def hash_split(spark: SparkSession, root: str) -> DataFrame:
     return with_split(labels).select(*LABEL_COLUMNS, "bucket", "split")
 
 
+def grouped_split(spark: SparkSession, root: str) -> DataFrame:
+    """Split of the label rows in which no customer and no policy stands in two splits.
+
+    Policies linked by a customer, directly or through others, form a group named after its
+    smallest policy; the whole group gets one split by that name's hash.
+    """
+    labels = write_table(Panel(spark, root).labels_long(TRAINING_RUN_MONTH).select(*LABEL_COLUMNS), new_workspace(spark, "labels"))
+    grouped = labels.join(linked_groups(labels, "policy_id", "customer_id"), "policy_id")
+    return grouped.select(*LABEL_COLUMNS, "group_id", split.split_name(split.hash_bucket(F.col("group_id"))).alias("split"))
+
+
 def split_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and churners per family target and split, to check balance before training."""
     cfg = DEFAULT

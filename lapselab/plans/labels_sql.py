@@ -104,6 +104,19 @@ SELECT event_date, customer_id, policy_id, family, bucket,
   CASE WHEN bucket = 9 THEN 'TEST' WHEN bucket = 8 THEN 'VALIDATE' ELSE 'TRAIN' END AS split
 FROM labelled"""
 
+GROUPED_SPLIT = f"""WITH RECURSIVE {label_base()},
+labelled AS (SELECT event_date, customer_id, policy_id, family FROM outcomes WHERE event_date < DATE '2021-05-01'),
+owners AS (SELECT DISTINCT policy_id, customer_id FROM labelled WHERE customer_id IS NOT NULL),
+reached(policy_id, other) AS (
+  SELECT DISTINCT policy_id, policy_id FROM labelled
+  UNION
+  SELECT r.policy_id, b.policy_id FROM reached r JOIN owners a ON a.policy_id = r.other JOIN owners b ON b.customer_id = a.customer_id),
+group_names AS (SELECT policy_id, min(other) AS group_id FROM reached GROUP BY policy_id),
+group_buckets AS (SELECT *, ('0x' || substr(md5(group_id), 1, 15))::BIGINT % 10 AS bucket FROM group_names)
+SELECT event_date, customer_id, policy_id, family, group_id,
+  CASE WHEN bucket = 9 THEN 'TEST' WHEN bucket = 8 THEN 'VALIDATE' ELSE 'TRAIN' END AS split
+FROM labelled JOIN group_buckets USING (policy_id)"""
+
 SPLIT_COUNTS = f"""WITH {label_base()},
 labelled AS (SELECT *, {_SPLIT} AS bucket FROM outcomes WHERE event_date < DATE '2021-05-01')
 SELECT 'churn_' || lower(family) AS target,

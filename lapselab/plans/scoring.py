@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from lapselab.config import SCORING_RUN_MONTH, SCORING_RUN_TIME
 from lapselab.functions.dates import timestamp_literal
 from lapselab.ml import training as ml
+from lapselab.ml.reasons import explained
 from lapselab.operators import features as feat
 from lapselab.operators import metrics, profiling
 from lapselab.plans import profiles as reports
@@ -65,6 +67,15 @@ def score_by_product(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def score_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Every score of the 2021-06 cohort with what each feature added to its log-odds, and the three main reasons."""
+    ctx = training_context(spark, root)
+    cohort = FeatureStore(spark, root).stored_cohort()
+    keys = ["customer_id", "policy_id", "family"]
+    parts = [explained(m, model_rows(cohort.where(F.col(t) == 1)), keys) for t, m in ctx.models().items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def record_scoring(spark: SparkSession, root: str, target: str = "churn_network") -> DataFrame:
     """Churn probability of every parsed request record from one family's stored model."""
     ctx = training_context(spark, root)

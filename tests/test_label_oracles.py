@@ -19,6 +19,7 @@ CASES = {
     "retained_renewals": (labels.retained_renewals, labels_sql.RETAINED_RENEWALS),
     "scoring_cohort": (labels.scoring_cohort, labels_sql.SCORING_COHORT),
     "hash_split": (labels.hash_split, labels_sql.HASH_SPLIT),
+    "grouped_split": (labels.grouped_split, labels_sql.GROUPED_SPLIT),
     "split_counts": (labels.split_counts, labels_sql.SPLIT_COUNTS),
     "label_revisions": (labels.label_revisions, labels_sql.LABEL_REVISIONS),
     "churn_rate_by_family_month": (retention.churn_rate_by_family_month, labels_sql.CHURN_RATE_BY_FAMILY_MONTH),
