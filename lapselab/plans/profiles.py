@@ -11,7 +11,7 @@ from lapselab.config import DEFAULT
 from lapselab.operators import profiling
 from lapselab.operators.pairs import pair_associations
 from lapselab.plans.features import FeatureStore
-from lapselab.plans.modeling import training_context
+from lapselab.plans.modeling import side_by_side, training_context
 from lapselab.session import lasting_folder
 from lapselab.sources.schemas import NUMERIC_FEATURES, STRING_FEATURES
 
@@ -90,11 +90,13 @@ def training_report(rows: DataFrame) -> dict[str, DataFrame]:
 
 def store_reports(spark: SparkSession, parts: dict[str, DataFrame], location: str) -> DataFrame:
     """Writes each report table under ``location`` and returns (part, rows)."""
-    out = []
-    for part, df in parts.items():
+
+    def stored(part: str) -> tuple[str, int]:
         path = os.path.join(location, part)
-        df.write.mode("overwrite").parquet(path)
-        out.append((part, spark.read.parquet(path).count()))
+        parts[part].write.mode("overwrite").parquet(path)
+        return part, spark.read.parquet(path).count()
+
+    out = side_by_side(stored, list(parts))
     return spark.createDataFrame(out, "part string, rows bigint")
 
 
@@ -112,21 +114,23 @@ def profile_report(spark: SparkSession, root: str, base: str | None = None) -> D
 
     ctx = training_context(spark, root)
     scoring = _scoring_input(spark, root)
-    results = []
-    for t in ctx.cfg.targets:
+    models = ctx.models()
+
+    def report(t: str) -> DataFrame:
         rows = ctx.training_set(t)
         due = scoring.where(F.col(t) == 1).select(
             F.lit("SCORE").alias("split"), F.lit(None).cast("long").alias("target"),
             "event_date", "customer_id", "policy_id", *NUM, *STR,
         )
-        pre = ml.preprocessed_features(ctx.model(t).preprocessing, due)
+        pre = ml.preprocessed_features(models[t].preprocessing, due)
         parts = training_report(rows) | {
             "scoring_raw": profiling.profile_columns(due, NUM, STR),
             "scoring_preprocessed": profiling.profile_columns(pre, NUM + STR, []),
         }
         location = report_location(spark, root, t, ctx.cfg.model_version, base)
-        stored = store_reports(spark, parts, location)
-        results.append(stored.withColumn("target", F.lit(t)))
+        return store_reports(spark, parts, location).withColumn("target", F.lit(t))
+
+    results = side_by_side(report, ctx.cfg.targets)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
