@@ -18,7 +18,7 @@ from lapselab.operators import metrics, profiling
 from lapselab.plans import profiles as reports
 from lapselab.plans.features import COHORT_KEYS, FeatureStore
 from lapselab.plans.intake import parsed_requests
-from lapselab.plans.modeling import training_context
+from lapselab.plans.modeling import side_by_side, training_context
 from lapselab.session import lasting_folder, new_workspace
 from lapselab.sinks.predictions import PredictionTable
 from lapselab.sources.schemas import ALL_FEATURES, NUMERIC_FEATURES, STRING_FEATURES
@@ -118,19 +118,21 @@ def training_job(spark: SparkSession, root: str, base: str | None = None) -> Dat
     """
     ctx = training_context(spark, root)
     out_dir = base or lasting_folder(spark, root, "training")
-    rows = []
-    importance = []
-    for t, model in ctx.fit_all().items():
+    models = ctx.fit_all()
+
+    def evaluated(t: str) -> tuple:
         data = ctx.training_set(t)
         counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
         test = data.where(F.col("split") == "TEST")
-        scored = model.score(test, keep=["target"])
+        scored = models[t].score(test, keep=["target"])
         auc = metrics.grouped_auc(scored.withColumn("g", F.lit(1)), ["g"], "target", "score").collect()
-        rows.append((t, counts.get("TRAIN", 0), counts.get("VALIDATE", 0), counts.get("TEST", 0),
-                     auc[0]["auc"] if auc else None, ctx.cfg.model_version, float(ctx.cfg.cutoff)))
-        importance += [(t, n, s) for n, s in model.importance()]
         data.write.mode("overwrite").parquet(os.path.join(out_dir, "training_sets", t))
         reports.store_reports(spark, reports.training_report(data), os.path.join(out_dir, "reports", t))
+        return (t, counts.get("TRAIN", 0), counts.get("VALIDATE", 0), counts.get("TEST", 0),
+                auc[0]["auc"] if auc else None, ctx.cfg.model_version, float(ctx.cfg.cutoff))
+
+    rows = side_by_side(evaluated, ctx.cfg.targets)
+    importance = [(t, n, s) for t, model in models.items() for n, s in model.importance()]
     result = spark.createDataFrame(
         rows, "target string, n_train bigint, n_validate bigint, n_test bigint, test_auc double, model_version string, cutoff double"
     )
