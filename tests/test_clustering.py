@@ -3,6 +3,8 @@
 import datetime as dt
 
 from lapselab.operators import clustering, renewals
+from lapselab.plans.intake import merge_copies
+from lapselab.sources.schemas import POLICY_SNAPSHOTS
 
 D, T = dt.date, dt.datetime
 
@@ -30,3 +32,10 @@ def test_policy_months_shuffle_once(spark):
     months = renewals.policy_months(eligible)
     assert plan(months).count("Exchange") == 1
     assert sorted(r.period for r in months.collect()) == [D(2020, 1, 1), D(2020, 2, 1)]
+
+
+def test_copies_are_merged_after_the_shuffle(spark):
+    row = (D(2020, 1, 1), "c", "p", D(2020, 1, 1), "A", "T")
+    merged = merge_copies(spark.createDataFrame([(*row, T(2020, 2, 2)), (*row, T(2020, 2, 1))], POLICY_SNAPSHOTS))
+    assert not grouped_as_read(merged)
+    assert [(r.copies, r.loaded_at) for r in merged.collect()] == [(2, T(2020, 2, 1))]
