@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapselab.config import DEFAULT
 from lapselab.functions import dates
 from lapselab.operators import eligibility, quality
+from lapselab.operators.clustering import clustered
 from lapselab.plans.panel import Panel
 from lapselab.sources.tables import Tables
 
@@ -41,7 +42,8 @@ def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
     cfg = DEFAULT
     t = Tables(spark, root)
     all_cols = quality.SNAPSHOT_ROW + ["loaded_at"]
-    distinct_rows = t.policy_snapshots.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
+    snapshots = clustered(t.policy_snapshots, "policy_id", "customer_id", "period")
+    distinct_rows = snapshots.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
     flagged = _catalog_flags(distinct_rows, t.products)
     holder = F.coalesce(F.col("member_type") == F.lit(cfg.holder_code), F.lit(False))
     flags = {

@@ -3,8 +3,9 @@
 import datetime as dt
 
 from lapselab.operators import clustering, renewals
+from lapselab.plans import quality
 from lapselab.plans.intake import merge_copies
-from lapselab.sources.schemas import POLICY_SNAPSHOTS
+from lapselab.sources.schemas import POLICY_SNAPSHOTS, PRODUCTS
 
 D, T = dt.date, dt.datetime
 
@@ -39,3 +40,18 @@ def test_copies_are_merged_after_the_shuffle(spark):
     merged = merge_copies(spark.createDataFrame([(*row, T(2020, 2, 2)), (*row, T(2020, 2, 1))], POLICY_SNAPSHOTS))
     assert not grouped_as_read(merged)
     assert [(r.copies, r.loaded_at) for r in merged.collect()] == [(2, T(2020, 2, 1))]
+
+
+def stored_snapshots(spark, folder):
+    """A folder with one snapshot row and its product."""
+    row = (D(2020, 1, 1), "c", "p", D(2020, 1, 1), "A", "T", T(2020, 2, 2))
+    spark.createDataFrame([row], POLICY_SNAPSHOTS).write.parquet(f"{folder}/policy_snapshots.parquet")
+    product = {"product_code": "A", "family": "NETWORK"}
+    spark.createDataFrame([tuple(product.get(f.name) for f in PRODUCTS)], PRODUCTS).write.parquet(f"{folder}/products.parquet")
+    return str(folder)
+
+
+def test_snapshot_quality_groups_after_the_shuffle(spark, tmp_path):
+    report = quality.snapshot_quality_report(spark, stored_snapshots(spark, tmp_path))
+    assert not grouped_as_read(report)
+    assert [(r.rows, r.eligible) for r in report.collect()] == [(1, 1)]
