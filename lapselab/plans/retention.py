@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapselab.config import DEFAULT, TRAINING_RUN_MONTH
+from lapselab.operators.clustering import clustered
 from lapselab.plans.panel import Panel
 
 RUN_MONTH = TRAINING_RUN_MONTH
@@ -118,7 +119,7 @@ def product_history(spark: SparkSession, root: str) -> DataFrame:
     holders = tables.policy_snapshots.where(F.col("member_type") == DEFAULT.holder_code).join(codes, "product_code")
     policy = ["customer_id", "policy_id"]
     latest_first = F.struct(-F.unix_micros(F.col("loaded_at").cast("timestamp")), "product_code")
-    months = holders.groupBy(*policy, F.trunc("period", "month").alias("month")).agg(
+    months = clustered(holders, *policy).groupBy(*policy, F.trunc("period", "month").alias("month")).agg(
         F.min_by(F.struct("product_code", "product_family"), latest_first).alias("held")
     )
     in_order = Window.partitionBy(*policy).orderBy("month")

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from lapselab.operators import clustering, renewals
-from lapselab.plans import quality
+from lapselab.plans import quality, retention
 from lapselab.plans.intake import merge_copies
 from lapselab.sources.schemas import POLICY_SNAPSHOTS, PRODUCTS
 
@@ -55,3 +55,9 @@ def test_snapshot_quality_groups_after_the_shuffle(spark, tmp_path):
     report = quality.snapshot_quality_report(spark, stored_snapshots(spark, tmp_path))
     assert not grouped_as_read(report)
     assert [(r.rows, r.eligible) for r in report.collect()] == [(1, 1)]
+
+
+def test_product_history_groups_after_the_shuffle(spark, tmp_path):
+    history = retention.product_history(spark, stored_snapshots(spark, tmp_path))
+    assert plan(history).count("Exchange hashpartitioning") == 1
+    assert [(r.product_code, r.months_seen) for r in history.collect()] == [("A", 1)]
