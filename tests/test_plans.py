@@ -28,11 +28,11 @@ def test_label_filters_reach_the_scan_and_prune_columns(spark, sf01):
 def test_labels_take_two_exchanges(spark, sf01):
     text = plan_text(labels.build_labels(spark, sf01, "202105"))
     exchanges = re.findall(r"^\(\d+\) Exchange\s*$", text, re.M)
-    assert len(exchanges) == 2
+    assert len(exchanges) == 1
     assert "hashpartitioning(customer_id" in text
-    # Repeated rows are collapsed by a partial aggregation before the first exchange.
+    # Repeated rows are collapsed after the exchange, so no task holds the rows of a whole file.
     first_exchange = re.search(r"^\(\d+\) Exchange\s*$", text, re.M).start()
-    assert text.index("partial_min") < first_exchange
+    assert text.index("partial_min", text.index("(1) Scan")) > first_exchange
 
 
 def test_asof_join_has_no_nested_loop_or_cartesian(spark, sf01):
@@ -42,7 +42,7 @@ def test_asof_join_has_no_nested_loop_or_cartesian(spark, sf01):
 
 def test_cohort_reuses_label_partitioning(spark, sf01):
     text = plan_text(Panel(spark, sf01).cohort(dt.date(2021, 6, 1), dt.datetime(2021, 6, 5)))
-    assert len(re.findall(r"^\(\d+\) Exchange\s*$", text, re.M)) == 2
+    assert len(re.findall(r"^\(\d+\) Exchange\s*$", text, re.M)) == 1
 
 
 def test_chosen_features_are_all_that_is_read(spark, sf01):
