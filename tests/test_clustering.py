@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from lapselab.operators import clustering, renewals
+from lapselab.operators import asof, clustering, renewals
 from lapselab.plans import quality, retention
 from lapselab.plans.intake import merge_copies
 from lapselab.sources.schemas import POLICY_SNAPSHOTS, PRODUCTS
@@ -25,6 +25,15 @@ def test_large_inputs_get_more_parts(spark, monkeypatch):
     assert clustering.clustered(spark.range(1000), "id").rdd.getNumPartitions() == 100
 
 
+def test_feature_lookup_gets_more_parts_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(asof, "WIDE_ROWS_PER_PART", 10, raising=False)
+    left = spark.range(100).selectExpr("string(id) c", "date'2020-02-01' day")
+    facts = spark.range(100).selectExpr("string(id) c", "date'2020-01-01' t", "1 version", "id v")
+    found = asof.latest_versions(left, "day", "c", {"m": (facts, ["c"], "t", "version", ["v"])})
+    assert found.rdd.getNumPartitions() >= 20
+    assert all(r.m.v == int(r.c) for r in found.collect())
+
+
 def test_policy_months_shuffle_once(spark):
     rows = [(D(2020, m, 1), "c", "p", D(2020, 1, 1), "A", "NETWORK") for m in (1, 1, 2)]
     eligible = spark.createDataFrame(
