@@ -102,3 +102,15 @@ def test_retained_join_form_agrees(spark):
     hist = renewals.family_histories(months_df)
     kept = {(r.policy_id, r.family, r.event_date) for r in renewals.labels_long(hist, None).collect() if r.churned == 0}
     assert retained == kept
+
+
+def test_histories_of_snapshots_equal_those_of_policy_months(spark):
+    rows = cases() + [(None, "C", "G16", D(2020, 1, 1), "A1", "T"), *base("G17", start=None), *base("G01")]
+    eligible = eligibility.eligible_snapshots(*frames(spark, rows))
+
+    def found(histories):
+        return {(r.customer_id, r.policy_id, r.family, r.anchor_date, r.last_period, *(tuple(sorted(a)) for a in (r.months, r.renewals)))
+                for r in histories.collect()}
+
+    direct = found(renewals.snapshot_histories(eligible))
+    assert len(direct) > 12 and direct == found(renewals.family_histories(renewals.policy_months(eligible)))

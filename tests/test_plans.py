@@ -8,6 +8,7 @@ import re
 import pytest
 
 from lapselab.plans import features, labels
+from lapselab.plans.modeling import Training
 from lapselab.plans.panel import Panel
 
 
@@ -53,3 +54,11 @@ def test_chosen_features_are_all_that_is_read(spark, sf01):
     assert "district" not in text and "policy_snapshots" not in text
     with pytest.raises(ValueError, match="no_such_feature"):
         store.labelled(features=["no_such_feature"])
+
+
+def test_training_derives_labels_and_cohort_from_one_reading(spark, sf001):
+    panel = Training(spark, sf001).store.panel
+    for rows in (panel.labels(dt.date(2021, 5, 1)), panel.cohort(dt.date(2021, 6, 1), dt.datetime(2021, 6, 5))):
+        text = plan_text(rows)
+        assert "policy_snapshots" not in text and "Exchange" not in text
+        assert rows.count() > 0
