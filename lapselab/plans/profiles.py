@@ -72,7 +72,7 @@ def feature_pair_associations(
 def feature_drift_psi(spark: SparkSession, root: str) -> DataFrame:
     """PSI of each feature between TRAIN rows and the current scoring cohort of the family."""
     train = _training_set(spark, root).where(F.col("split") == "TRAIN")
-    actual = _scoring_input(spark, root).where(F.col(REPORT_TARGET) == 1)
+    actual = training_context(spark, root).store.stored_cohort().where(F.col(REPORT_TARGET) == 1)
     return profiling.psi(train, actual, NUM, STR)
 
 
@@ -113,7 +113,7 @@ def profile_report(spark: SparkSession, root: str, base: str | None = None) -> D
     from lapselab.ml import training as ml
 
     ctx = training_context(spark, root)
-    scoring = _scoring_input(spark, root)
+    scoring = ctx.store.stored_cohort()
     models = ctx.models()
 
     def report(t: str) -> DataFrame:
