@@ -16,7 +16,7 @@ from lapselab.ml.reasons import explained
 from lapselab.operators import features as feat
 from lapselab.operators import metrics, profiling
 from lapselab.plans import profiles as reports
-from lapselab.plans.features import COHORT_KEYS, FeatureStore
+from lapselab.plans.features import COHORT_KEYS
 from lapselab.plans.intake import parsed_requests
 from lapselab.plans.modeling import side_by_side, training_context
 from lapselab.session import lasting_folder, new_workspace
@@ -59,7 +59,7 @@ def scores_by_product(cohort: DataFrame, models: dict[str, ml.FamilyModel]) -> D
 def score_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Scoring cohort of 2021-06 with each family mask replaced by its model's score."""
     ctx = training_context(spark, root)
-    cohort = FeatureStore(spark, root).stored_cohort()
+    cohort = ctx.store.stored_cohort()
     scored = scores_by_product(cohort, ctx.models())
     return feat.to_maps(
         scored.withColumn("model_version", F.lit(ctx.cfg.model_version)),
@@ -70,7 +70,7 @@ def score_by_product(spark: SparkSession, root: str) -> DataFrame:
 def score_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Every score of the 2021-06 cohort with what each feature added to its log-odds, and the three main reasons."""
     ctx = training_context(spark, root)
-    cohort = FeatureStore(spark, root).stored_cohort()
+    cohort = ctx.store.stored_cohort()
     keys = ["customer_id", "policy_id", "family"]
     parts = [explained(m, model_rows(cohort.where(F.col(t) == 1)), keys) for t, m in ctx.models().items()]
     return reduce(DataFrame.unionByName, parts)
@@ -161,7 +161,7 @@ def scoring_job(
     work = new_workspace(spark, "scoring-run")
     table = PredictionTable(spark, os.path.join(work, "predictions"))
     table.create_from(Tables(spark, root).prior_scores)
-    cohort = FeatureStore(spark, root).stored_cohort(run_month, run_time)
+    cohort = ctx.store.stored_cohort(run_month, run_time)
     batches = []
     for t, model in ctx.models().items():
         due = model_rows(cohort.where(F.col(t) == 1))
@@ -185,7 +185,7 @@ def scoring_job(
 def prediction_rows(spark: SparkSession, root: str) -> DataFrame:
     """Scored cohort rows in the prediction table's long form, one row per scored target."""
     ctx = training_context(spark, root)
-    cohort = FeatureStore(spark, root).stored_cohort()
+    cohort = ctx.store.stored_cohort()
     wide = scores_by_product(cohort, ctx.models()).withColumn("model_version", F.lit(ctx.cfg.model_version))
     targets = list(ctx.cfg.targets)
     long = wide.unpivot(["event_date", "scored_at", "customer_id", "policy_id", "model_version"], targets, "target", "score")
